@@ -115,8 +115,10 @@ def daily_snapshots(carried: DataFrame, trips: DataFrame, first, last) -> DataFr
     t = registry_timeline(carried, trips, a, b)
     start = F.greatest(F.col("start_date"), F.lit(a))
     end = F.coalesce(F.date_sub(F.col("next_change"), 1), F.lit(b))
+    # sequence() counts down when end < start; such rows cover no day
+    days = F.when(end >= start, F.sequence(start, end))
     return t.select(
-        F.explode(F.sequence(start, end)).alias("snapshot_date"),
+        F.explode(days).alias("snapshot_date"),
         "user_id",
         "first_timestamp",
     )
