@@ -53,28 +53,31 @@ def filter_user_age(aged: DataFrame, horizon: int) -> DataFrame:
     return aged.where(F.col("user_age_days") == F.lit(horizon))
 
 
+def rider_trip_dates(trips_day: DataFrame) -> DataFrame:
+    """Per non-null rider, the set of calendar dates its trips started on.
+
+    The set is built map-side and holds a handful of dates per rider (a
+    filing day only takes trips a few days late), so a rider with a huge
+    share of the trips still costs one small row per task.
+    """
+    return (
+        trips_day.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.collect_set(F.to_date("start_timestamp")).alias("trip_dates"))
+    )
+
+
 def returning_users(trips_day: DataFrame, registry: DataFrame, horizon: int) -> DataFrame:
     """Distinct riders with a trip of age exactly ``horizon``: ``user_id, user_age_days``.
 
-    The day's trips collapse to distinct ``(user_id, trip date)`` pairs before
-    the join, so however many trips a rider made, it adds a handful of rows.
+    One row per rider carries its trip dates into the join with the
+    registry, so the result is distinct without another shuffle.
     """
     check_horizon(horizon)
-    pairs = (
-        trips_day.where(F.col("user_id").isNotNull())
-        .select("user_id", F.to_date("start_timestamp").alias("trip_date"))
-        .distinct()
-    )
-    known = registry.select("user_id", "first_timestamp").join(
-        pairs.select("user_id").distinct(), "user_id", "left_semi"
-    )
-    return (
-        pairs.join(known, "user_id")
-        .where(F.datediff("trip_date", F.to_date("first_timestamp")) == F.lit(horizon))
-        .select("user_id")
-        .distinct()
-        .withColumn("user_age_days", F.lit(horizon).cast("int"))
-    )
+    first = F.to_date("first_timestamp")
+    aged = rider_trip_dates(trips_day).join(registry.select("user_id", "first_timestamp"), "user_id")
+    hit = F.exists("trip_dates", lambda d: F.datediff(d, first) == F.lit(horizon))
+    return aged.where(hit).select("user_id", F.lit(horizon).cast("int").alias("user_age_days"))
 
 
 def mark_returners(summary: DataFrame, returners: DataFrame, horizon: int) -> DataFrame:

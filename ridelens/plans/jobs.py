@@ -204,11 +204,19 @@ def check_snapshot_step(spark: SparkSession, wh: Warehouse, day) -> None:
         raise RegistryViolation(f"registry snapshot {day_label(day)} under {wh.registry} is inconsistent")
 
 
-def run_retention(spark: SparkSession, wh: Warehouse, day, horizon: int) -> tuple[object, int]:
+def run_retention(
+    spark: SparkSession,
+    wh: Warehouse,
+    day,
+    horizon: int,
+    trips_day: DataFrame | None = None,
+    snapshot: DataFrame | None = None,
+) -> tuple[object, int]:
     """Retention stage ``horizon`` for processing day ``day``; writes cohort day ``day - horizon``.
 
     Reads the previous stage of the cohort day, the trips of ``day`` and the
-    registry snapshot of ``day``. If the previous stage was never written,
+    registry snapshot of ``day`` (callers running several stages of one day
+    may pass those two frames in). If the previous stage was never written,
     the stage is written empty. Returns the cohort day and the row count.
     """
     check_horizon(horizon)
@@ -217,8 +225,11 @@ def run_retention(spark: SparkSession, wh: Warehouse, day, horizon: int) -> tupl
     if previous is None:
         out = partitions.empty(spark, RETENTION)
     else:
-        snapshot = read_snapshot(spark, wh, day)
-        back = retention.returning_users(read_trips_day(spark, wh, day), snapshot, horizon)
+        if snapshot is None:
+            snapshot = read_snapshot(spark, wh, day)
+        if trips_day is None:
+            trips_day = read_trips_day(spark, wh, day)
+        back = retention.returning_users(trips_day, snapshot, horizon)
         out = retention.retention_stage(previous, back, horizon)
     _, obs = _write(out, wh.stage_root(horizon), cohort, wh.output_format, f"retention_{horizon}")
     return cohort, _rows(obs)
@@ -241,10 +252,12 @@ def run_day(
     report = []
     report.append(("summary", d, run_summary(spark, wh, d)))
     report.append(("registry", d, run_registry(spark, wh, d, validate=validate)))
+    trips_day = read_trips_day(spark, wh, d)
+    snapshot = read_snapshot(spark, wh, d)
     for n in HORIZONS:
         if first_cohort is not None and shift(d, -n) < as_date(first_cohort):
             continue
-        cohort, rows = run_retention(spark, wh, d, n)
+        cohort, rows = run_retention(spark, wh, d, n, trips_day, snapshot)
         report.append((f"retention_{n}", cohort, rows))
     return spark.createDataFrame(report, REPORT)
 
