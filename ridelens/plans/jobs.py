@@ -78,9 +78,26 @@ class Warehouse:
 # ------------------------------------------------------------------ reads
 
 
+# JSON trips are read as text and cast afterwards: a typed JSON read would
+# null a quoted number, and a numeric id must still become text.
+TRIP_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in TRIP_DATA.fields])
+
+
+def typed_trips(raw: DataFrame) -> DataFrame:
+    """Cast text trip columns to the trip schema; unreadable values become null."""
+    cols = []
+    for f in TRIPS.fields:
+        c = F.col(f.name)
+        cols.append((c if isinstance(f.dataType, (T.StringType, T.DateType)) else c.try_cast(f.dataType)).alias(f.name))
+    return raw.select(*cols)
+
+
 def read_trips_day(spark: SparkSession, wh: Warehouse, day) -> DataFrame:
     """Trips filed on ``day`` with the fixed trip schema (zero rows if none)."""
     if wh.trips_partitioned:
+        if wh.trips_format == "json":
+            raw = partitions.read_days(spark, wh.trips, [day], TRIP_TEXT, fmt="json")
+            return typed_trips(raw)
         df = partitions.read_days(spark, wh.trips, [day], TRIP_DATA, fmt=wh.trips_format)
         return df.select(*TRIPS.fieldNames())
     df = spark.read.schema(TRIPS).format(wh.trips_format).load(wh.trips)
