@@ -30,7 +30,12 @@ TYPED_COLUMNS = [
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Feed lines with the parsed value ``_v`` and ``_ok`` (line is one JSON object)."""
+    """Feed lines with the parsed value ``_v`` and ``_ok`` (line is one JSON object).
+
+    Lines already classified are passed through unchanged.
+    """
+    if "_v" in lines.columns and "_ok" in lines.columns:
+        return lines
     v = fx.parsed(F.col("line"))
     return lines.withColumn("_v", v).withColumn("_ok", fx.is_object_line(F.col("line"), F.col("_v")))
 

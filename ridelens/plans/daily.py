@@ -182,16 +182,33 @@ def chain(spark: SparkSession, tables_dir: str, cohort=COHORT_DAY) -> DataFrame:
 
 
 def cohort_rate(spark: SparkSession, tables_dir: str, cohort=COHORT_DAY) -> DataFrame:
-    """Share of the cohort day's new riders who came back 1, 3 and 7 days later."""
+    """Share of the cohort day's new riders who came back 1, 3 and 7 days later.
+
+    One global aggregate over the cohort's riders, so an empty cohort still
+    gives its three rows (size 0, rate null).
+    """
     c = as_date(cohort)
     flags = retention.cohort_flags(
         tables.trips(spark, tables_dir), tables.carried_snapshot(spark, tables_dir), c
     )
-    members = flags.where(F.col("first_date") == F.lit(c)).select(
-        "user_id", F.lit(c).alias("start_date"), *[f"hit_{n}" for n in HORIZONS]
+    members = flags.where(F.col("first_date") == F.lit(c))
+    sizes = members.agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.coalesce(F.sum(f"hit_{n}"), F.lit(0)).alias(f"ret_{n}") for n in HORIZONS],
+    )
+    rows = sizes.select(
+        "cohort_size",
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("horizon"), F.col(f"ret_{n}").alias("returned")) for n in HORIZONS])
+        ).alias("r"),
+    )
+    return rows.select(
+        F.lit(c).alias("cohort_day"),
+        F.col("r.horizon").cast("int").alias("horizon"),
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        F.col("r.returned").cast("bigint").alias("returned"),
+        F.try_divide(F.col("r.returned").cast("double"), F.col("cohort_size").cast("double")).alias("rate"),
     )
-    days = spark.createDataFrame([(c,)], "start_date date")
-    return retention.cohort_rates(members.select("user_id", "start_date"), members, days)
 
 
 def cohort_rate_by_type(spark: SparkSession, tables_dir: str, cohort=COHORT_DAY) -> DataFrame:

@@ -271,12 +271,20 @@ def ingest_feed(lines: DataFrame, root: str, days, fmt: str = "parquet") -> tupl
     """
     from ..operators import feed
 
+    from pyspark import StorageLevel
+
     trips_root = f"{root.rstrip('/')}/trips"
     bad_root = f"{root.rstrip('/')}/quarantine"
     wanted = [as_date(d) for d in days]
     present = backfill._filing_days(lines, min(wanted), max(wanted)) if wanted else []
-    partitions.write_partitioned(feed.typed_trips(lines), trips_root, wanted, present, fmt=fmt)
-    partitions.write_partitioned(feed.quarantine(lines), bad_root, wanted, present, fmt=fmt)
+    # each line is parsed once for both outputs; a lost cached block is
+    # recomputed from the lines
+    parsed = feed.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        partitions.write_partitioned(feed.typed_trips(parsed), trips_root, wanted, present, fmt=fmt)
+        partitions.write_partitioned(feed.quarantine(parsed), bad_root, wanted, present, fmt=fmt)
+    finally:
+        parsed.unpersist()
     return trips_root, bad_root
 
 
