@@ -130,3 +130,23 @@ def duration_percentiles(trips: DataFrame, fractions=(0.5, 0.9)) -> DataFrame:
 
 def _pname(p: float) -> str:
     return f"p{int(round(p * 100))}"
+
+
+def utilisation(flow: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per filing day and known station: bike movements per dock.
+
+    ``flow`` is ``flow_balance`` output. ``turnover`` is departures plus
+    arrivals divided by the station's dock count (null for a station with no
+    docks). Unknown station ids have no dock count and are left out.
+    """
+    docks = stations.select("station_id", "dock_count")
+    return flow.join(docks, "station_id").select(
+        "start_date",
+        "station_id",
+        "departures",
+        "arrivals",
+        F.col("dock_count").cast("int").alias("dock_count"),
+        F.try_divide(
+            (F.col("departures") + F.col("arrivals")).cast("double"), F.col("dock_count").cast("double")
+        ).alias("turnover"),
+    )

@@ -243,6 +243,54 @@ def cohort_rate_by_type(spark: SparkSession, tables_dir: str, cohort=COHORT_DAY)
     )
 
 
+def cohort_rate_by_first_station(spark: SparkSession, tables_dir: str, cohort=COHORT_DAY) -> DataFrame:
+    """``cohort_rate`` split by the start station of each new rider's first trip on the day.
+
+    The first trip is the rider's earliest trip filed on the cohort day
+    (trips without a time last; ties broken by the smaller station id, a
+    missing id last); riders whose first trip has no start station form the
+    null group.
+    """
+    c = as_date(cohort)
+    trips = tables.trips(spark, tables_dir)
+    flags = retention.cohort_flags(trips, tables.carried_snapshot(spark, tables_dir), c)
+    members = flags.where(F.col("first_date") == F.lit(c))
+    first_station = (
+        trips.where((F.col("start_date") == F.lit(c)) & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min_by(
+                "start_station_id",
+                F.struct(
+                    F.col("start_timestamp").isNull(),
+                    "start_timestamp",
+                    F.col("start_station_id").isNull(),
+                    "start_station_id",
+                ),
+            ).alias("first_station_id")
+        )
+    )
+    per = members.join(first_station, "user_id")
+    agg = per.groupBy("first_station_id").agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.sum(f"hit_{n}").alias(f"ret_{n}") for n in HORIZONS],
+    )
+    rows = agg.select(
+        "first_station_id",
+        "cohort_size",
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("horizon"), F.col(f"ret_{n}").alias("returned")) for n in HORIZONS])
+        ).alias("r"),
+    )
+    return rows.select(
+        "first_station_id",
+        F.col("r.horizon").cast("int").alias("horizon"),
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        F.col("r.returned").cast("bigint").alias("returned"),
+        (F.col("r.returned") / F.col("cohort_size")).cast("double").alias("rate"),
+    )
+
+
 def chain_range(
     spark: SparkSession, tables_dir: str, first=RANGE_FIRST, last=RANGE_LAST
 ) -> DataFrame:

@@ -380,3 +380,21 @@ def _days(first: str, last: str) -> list[str]:
 RETENTION_RANGE_SQL = "\nUNION ALL\n".join(_chain(d, with_date=True) for d in _days("2025-04-01", "2025-05-05"))
 
 COHORT_RATE_RANGE_SQL = "\nUNION ALL\n".join(_rate(d) for d in _days("2025-04-01", "2025-05-05"))
+
+STATION_UTILISATION_SQL = f"""
+SELECT b.start_date, b.station_id, b.departures, b.arrivals, s.dock_count,
+  CAST(b.departures + b.arrivals AS DOUBLE) / NULLIF(s.dock_count, 0) AS turnover
+FROM ({STATION_BALANCE_SQL}) b JOIN stations s ON s.station_id = b.station_id
+"""
+
+COHORT_RATE_BY_FIRST_STATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT fs.first_station_id, {n}::INTEGER AS horizon, count(*)::BIGINT AS cohort_size,
+  count(*) FILTER (WHERE {_returned_on('m.user_id', _plus('2025-04-10', n), n)})::BIGINT AS returned,
+  CAST(count(*) FILTER (WHERE {_returned_on('m.user_id', _plus('2025-04-10', n), n)}) AS DOUBLE) / count(*) AS rate
+FROM {_cohort_members('2025-04-10')} m
+JOIN (SELECT user_id, arg_min_null(start_station_id, (start_timestamp IS NULL, start_timestamp, start_station_id IS NULL, start_station_id)) AS first_station_id
+      FROM trips WHERE start_date = DATE '2025-04-10' AND user_id IS NOT NULL GROUP BY user_id) fs
+  ON fs.user_id = m.user_id
+GROUP BY fs.first_station_id"""
+    for n in (1, 3, 7)
+)

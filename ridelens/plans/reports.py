@@ -66,6 +66,12 @@ def station_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.flow_balance(tables.trips(spark, tables_dir))
 
 
+def station_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filing day and known station: departures, arrivals, docks and movements per dock."""
+    flow = stations.flow_balance(tables.trips(spark, tables_dir))
+    return stations.utilisation(flow, tables.stations(spark, tables_dir))
+
+
 def busiest_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used routes of each filing day."""
     return stations.top_routes(tables.trips(spark, tables_dir), k)
