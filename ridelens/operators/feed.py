@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions import feed as fx
 
-LINE_KEY = ["file_name", "line_no"]
-
 TYPED_COLUMNS = [
     "file_name",
     "line_no",

@@ -8,9 +8,9 @@ cohort day ``C = D - N``; riders first seen before ``C`` can still carry a
 flag of 0 (they ride, but are not ``N`` days old).
 
 Every join here is on ``user_id`` with plain equality, so a null id never
-matches. Trips are reduced to distinct ``(user_id, filing day, trip date)``
-before any join, so a rider with a huge share of the trips adds only a few
-rows to each shuffle.
+matches. Trips are reduced map-side to a few rows per rider (distinct trip
+dates per rider and filing day) before any join or window, so a rider with
+a huge share of the trips adds only a few rows to each shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, calendar_age, check_horizon, shift
-from ..schemas import HORIZONS, RETENTION_COLUMNS, RETENTION, SUMMARY, TRIPS, conform
+from ..schemas import HORIZONS, RETENTION, RETENTION_COLUMNS, SUMMARY, conform
 from .durations import average_duration, average_duration_by_day
-from .registry import first_seen, union_sightings
+from .registry import first_seen
 
 FLAG = {n: f"retention_{n}" for n in HORIZONS}
 
@@ -120,15 +120,6 @@ def retention_stage(previous: DataFrame, returners: DataFrame, horizon: int) ->
     return marked.select(*SUMMARY.fieldNames(), "user_age_days", *flags)
 
 
-def no_returner_stage(summary: DataFrame) -> DataFrame:
-    """The stage for a cohort with nobody returning: age null, flags 0."""
-    return conform(summary, SUMMARY).select(
-        *SUMMARY.fieldNames(),
-        F.lit(None).cast("int").alias("user_age_days"),
-        *[F.lit(0).alias(FLAG[n]) for n in HORIZONS],
-    )
-
-
 def cohort_flags(trips: DataFrame, carried: DataFrame, cohort_day) -> DataFrame:
     """Per rider active on ``cohort_day``: its cohort date and the three flags.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, check_horizon, cohort_day, date_range, iso_label, shift
 from ..operators import durations, registry, retention
-from ..schemas import HORIZONS, KEYS, RETENTION_COLUMNS, project
+from ..schemas import HORIZONS, project
 from ..sources import tables
 
 COHORT_DAY = "2025-04-10"

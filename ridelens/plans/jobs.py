@@ -28,8 +28,6 @@ from ..sources import files, partitions
 
 TRIP_DATA = T.StructType([f for f in TRIPS.fields if f.name != "start_date"])
 
-OUTPUTS = ("summary", "registry", "retention_1", "retention_3", "retention_7")
-
 REPORT = T.StructType(
     [
         T.StructField("output", T.StringType()),

@@ -14,11 +14,6 @@ SPAN_LAST = "2025-05-12"
 COHORT_DAY = "2025-04-10"
 
 
-def _last_filing_day(trips: DataFrame):
-    """The last filing day of ``trips`` as a scalar subquery column."""
-    return trips.agg(F.max("start_date")).scalar()
-
-
 # --------------------------------------------------------------- quality
 
 
