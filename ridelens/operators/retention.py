@@ -67,6 +67,24 @@ def rider_trip_dates(trips_day: DataFrame) -> DataFrame:
     )
 
 
+def rider_ages(trips_day: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per rider of the day: its trip dates and first-seen date (``user_id, trip_dates, first_date``).
+
+    This is the only join of a day's trips with the registry; every horizon
+    of the day can be answered from it.
+    """
+    return rider_trip_dates(trips_day).join(
+        registry.select("user_id", F.to_date("first_timestamp").alias("first_date")), "user_id"
+    )
+
+
+def returners_at(ages: DataFrame, horizon: int) -> DataFrame:
+    """Riders of ``rider_ages`` with a trip exactly ``horizon`` days after their first-seen date."""
+    check_horizon(horizon)
+    hit = F.exists("trip_dates", lambda d: F.datediff(d, F.col("first_date")) == F.lit(horizon))
+    return ages.where(hit).select("user_id", F.lit(horizon).cast("int").alias("user_age_days"))
+
+
 def returning_users(trips_day: DataFrame, registry: DataFrame, horizon: int) -> DataFrame:
     """Distinct riders with a trip of age exactly ``horizon``: ``user_id, user_age_days``.
 
@@ -74,10 +92,7 @@ def returning_users(trips_day: DataFrame, registry: DataFrame, horizon: int) ->
     registry, so the result is distinct without another shuffle.
     """
     check_horizon(horizon)
-    first = F.to_date("first_timestamp")
-    aged = rider_trip_dates(trips_day).join(registry.select("user_id", "first_timestamp"), "user_id")
-    hit = F.exists("trip_dates", lambda d: F.datediff(d, first) == F.lit(horizon))
-    return aged.where(hit).select("user_id", F.lit(horizon).cast("int").alias("user_age_days"))
+    return returners_at(rider_ages(trips_day, registry), horizon)
 
 
 def mark_returners(summary: DataFrame, returners: DataFrame, horizon: int) -> DataFrame:

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,12 +228,14 @@ def run_retention(
     horizon: int,
     trips_day: DataFrame | None = None,
     snapshot: DataFrame | None = None,
+    ages: DataFrame | None = None,
 ) -> tuple[object, int]:
     """Retention stage ``horizon`` for processing day ``day``; writes cohort day ``day - horizon``.
 
     Reads the previous stage of the cohort day, the trips of ``day`` and the
     registry snapshot of ``day`` (callers running several stages of one day
-    may pass those two frames in). If the previous stage was never written,
+    may pass those frames in, or ``ages``, the day's riders already joined
+    with the snapshot). If the previous stage was never written,
     the stage is written empty. Returns the cohort day and the row count.
     """
     check_horizon(horizon)
@@ -240,11 +244,13 @@ def run_retention(
     if previous is None:
         out = partitions.empty(spark, RETENTION)
     else:
-        if snapshot is None:
-            snapshot = read_snapshot(spark, wh, day)
-        if trips_day is None:
-            trips_day = read_trips_day(spark, wh, day)
-        back = retention.returning_users(trips_day, snapshot, horizon)
+        if ages is None:
+            if snapshot is None:
+                snapshot = read_snapshot(spark, wh, day)
+            if trips_day is None:
+                trips_day = read_trips_day(spark, wh, day)
+            ages = retention.rider_ages(trips_day, snapshot)
+        back = retention.returners_at(ages, horizon)
         out = retention.retention_stage(previous, back, horizon)
     _, obs = _write(out, wh.stage_root(horizon), cohort, wh.output_format, f"retention_{horizon}")
     return cohort, _rows(obs)
@@ -267,13 +273,18 @@ def run_day(
     report = []
     report.append(("summary", d, run_summary(spark, wh, d)))
     report.append(("registry", d, run_registry(spark, wh, d, validate=validate)))
-    trips_day = read_trips_day(spark, wh, d)
-    snapshot = read_snapshot(spark, wh, d)
-    for n in HORIZONS:
-        if first_cohort is not None and shift(d, -n) < as_date(first_cohort):
-            continue
-        cohort, rows = run_retention(spark, wh, d, n, trips_day, snapshot)
-        report.append((f"retention_{n}", cohort, rows))
+    # the day's riders are joined with snapshot D once for all three stages;
+    # a lost cached block is recomputed from the stored files
+    ages = retention.rider_ages(read_trips_day(spark, wh, d), read_snapshot(spark, wh, d))
+    ages = ages.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for n in HORIZONS:
+            if first_cohort is not None and shift(d, -n) < as_date(first_cohort):
+                continue
+            cohort, rows = run_retention(spark, wh, d, n, ages=ages)
+            report.append((f"retention_{n}", cohort, rows))
+    finally:
+        ages.unpersist()
     return spark.createDataFrame(report, REPORT)
 
 
