@@ -19,10 +19,12 @@ HLL_LG_K = 12
 
 
 def daily_rider_sketches(trips: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per filing day, an HLL sketch of the distinct non-null rider ids."""
-    return trips.where(F.col("user_id").isNotNull()).groupBy("start_date").agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("riders_sketch")
-    )
+    """Per filing day, an HLL sketch of the distinct non-null rider ids.
+
+    The sketch skips null ids, so a day with only null ids still has a row
+    (an empty sketch, estimate 0).
+    """
+    return trips.groupBy("start_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("riders_sketch"))
 
 
 def estimate(sketches: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -43,7 +45,7 @@ def approx_daily_riders(trips: DataFrame) -> DataFrame:
 def approx_riders_per_station(trips: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct riders starting at each station over all trips."""
     return (
-        trips.where(F.col("user_id").isNotNull() & F.col("start_station_id").isNotNull())
+        trips.where(F.col("start_station_id").isNotNull())
         .groupBy("start_station_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_riders"))
     )

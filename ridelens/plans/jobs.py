@@ -58,6 +58,8 @@ class Warehouse:
     trips_format: str = "parquet"
     trips_partitioned: bool = True
     output_format: str = "parquet"
+    # reader options for the trips, e.g. {"mode": "FAILFAST"} to reject malformed JSON lines
+    trips_options: tuple = ()
 
     @classmethod
     def under(cls, root: str, trips: str, **kwargs) -> "Warehouse":
@@ -95,12 +97,13 @@ def typed_trips(raw: DataFrame) -> DataFrame:
 def read_trips_day(spark: SparkSession, wh: Warehouse, day) -> DataFrame:
     """Trips filed on ``day`` with the fixed trip schema (zero rows if none)."""
     if wh.trips_partitioned:
+        options = dict(wh.trips_options)
         if wh.trips_format == "json":
-            raw = partitions.read_days(spark, wh.trips, [day], TRIP_TEXT, fmt="json")
+            raw = partitions.read_days(spark, wh.trips, [day], TRIP_TEXT, fmt="json", options=options)
             return typed_trips(raw)
-        df = partitions.read_days(spark, wh.trips, [day], TRIP_DATA, fmt=wh.trips_format)
+        df = partitions.read_days(spark, wh.trips, [day], TRIP_DATA, fmt=wh.trips_format, options=options)
         return df.select(*TRIPS.fieldNames())
-    df = spark.read.schema(TRIPS).format(wh.trips_format).load(wh.trips)
+    df = spark.read.schema(TRIPS).format(wh.trips_format).options(**dict(wh.trips_options)).load(wh.trips)
     return df.where(F.col("start_date") == F.lit(as_date(day)))
 
 

@@ -106,3 +106,11 @@ def test_write_partitioned_clears_days_that_became_empty(spark, scratch):
     partitions.write_partitioned(rows.where("start_date = '2025-04-01'"), root, days, days[:1])
     got = partitions.read_range(spark, root, days[0], days[1], SUMMARY)
     assert [r.user_id for r in got.collect()] == ["u"]
+
+
+def test_failfast_option_rejects_malformed_lines(spark, scratch):
+    trips_root = f"{scratch}/trips"
+    _write_lines(trips_root, "2024-01-01", ['{"user_id": "a"}', '{"user_id": "b", "dur'])  # made-up broken line
+    wh = jobs.Warehouse.under(f"{scratch}/out", trips_root, trips_format="json", trips_options=(("mode", "FAILFAST"),))
+    with pytest.raises(Exception):
+        jobs.read_trips_day(spark, wh, "2024-01-01").collect()

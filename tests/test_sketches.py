@@ -70,3 +70,14 @@ def test_heavy_routes_thresholds(spark):
             assert route not in got
     for route, est in got.items():
         assert abs(est - exact[route]) <= 0.001 * total
+
+
+def test_groups_with_only_null_riders_estimate_zero(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [(dt.date(2025, 4, 1), None, "5"), (dt.date(2025, 4, 1), None, "5"), (dt.date(2025, 4, 2), "a", "6")],
+        "start_date date, user_id string, start_station_id string",
+    )
+    assert {r.start_date.day: r.approx_riders for r in sketches.approx_daily_riders(df).collect()} == {1: 0.0, 2: 1.0}
+    assert {r.start_station_id: r.approx_riders for r in sketches.approx_riders_per_station(df).collect()} == {"5": 0.0, "6": 1.0}
