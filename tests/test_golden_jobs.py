@@ -83,3 +83,18 @@ def test_cohort_rates_of_golden_cohort(spark):
     rates = retention.cohort_rates(members.select("user_id", "start_date"), members, days)
     got = {r.horizon: (r.cohort_size, r.returned, r.rate) for r in rates.collect()}
     assert got == {1: (4, 2, 0.5), 3: (4, 2, 0.5), 7: (4, 1, 0.25)}
+
+
+def test_range_resumes_after_a_stop(spark, scratch):
+    wh = _warehouse(scratch)
+    jobs.run_range(spark, wh, "2024-02-29", "2024-03-08", stop_after="2024-03-03", validate=False)
+    assert jobs.completed_days(spark, wh)[-1] == day("2024-03-03")
+    resumed = jobs.run_range(spark, wh, "2024-02-29", "2024-03-08", validate=False)
+    assert jobs.completed_days(spark, wh)[-1] == day("2024-03-08")
+    other = jobs.Warehouse.under(f"{scratch}/other", wh.trips, trips_format="json")
+    straight = jobs.run_range(spark, other, "2024-02-29", "2024-03-08", validate=False)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, straight.collect()))
+    for n in (1, 3, 7):
+        a = jobs.read_stage(spark, wh, n, "2024-03-01")
+        b = jobs.read_stage(spark, other, n, "2024-03-01")
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
