@@ -34,12 +34,16 @@ def daily_curve(activity: DataFrame, first, last, max_age: int = 14) -> DataFram
     ages past the data still appear with 0 active.
     """
     a = activity.where(F.col("first_day").between(F.lit(first), F.lit(last)))
-    sizes = a.groupBy("first_day").agg(F.countDistinct("user_id").alias("cohort_size"))
+    # rows are distinct (rider, date) pairs: a rider counts once per age, and
+    # every rider has exactly one row on its first day
+    sizes = a.where(F.col("active_day") == F.col("first_day")).groupBy("first_day").agg(
+        F.count(F.lit(1)).alias("cohort_size")
+    )
     active = (
         a.withColumn("age_days", F.datediff("active_day", "first_day"))
         .where(F.col("age_days").between(0, max_age))
         .groupBy("first_day", "age_days")
-        .agg(F.countDistinct("user_id").alias("active"))
+        .agg(F.count(F.lit(1)).alias("active"))
     )
     grid = sizes.select("first_day", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(max_age))).alias("age_days"))
     return grid.join(active, ["first_day", "age_days"], "left").select(
@@ -58,7 +62,11 @@ def weekly_curve(activity: DataFrame, max_offset: int = 5) -> DataFrame:
         F.date_trunc("week", F.col("first_day")).cast("date").alias("cohort_week"),
         F.date_trunc("week", F.col("active_day")).cast("date").alias("active_week"),
     )
-    sizes = weeks.groupBy("cohort_week").agg(F.countDistinct("user_id").alias("cohort_size"))
+    sizes = (
+        activity.where(F.col("active_day") == F.col("first_day"))
+        .groupBy(F.date_trunc("week", F.col("first_day")).cast("date").alias("cohort_week"))
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    )
     active = (
         weeks.withColumn("week_offset", (F.datediff("active_week", "cohort_week") / 7).cast("int"))
         .where(F.col("week_offset").between(0, max_offset))
