@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,13 @@ def train_and_store(
     trips = tables.trips(spark, tables_dir)
     riders = _between(model.first_days(trips, tables.registry_table(spark, tables_dir)), first, last)
     training = model.first_day_features(trips, riders).join(model.return_labels(trips, riders), "user_id")
-    fitted = model.fit(training)
+    # the scaler and the regression both pass over the training rows; keep them
+    # instead of rebuilding the features (a lost block is recomputed)
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = model.fit(training)
+    finally:
+        training.unpersist()
     fitted.write().overwrite().save(model_path)
     return fitted
 
