@@ -62,7 +62,7 @@ def fold_registry(
     trips: DataFrame,
     first,
     last,
-    chunk_days: int = 7,
+    chunk_days: int = 14,
     fmt: str = "parquet",
     stop_after=None,
 ) -> list:
