@@ -398,3 +398,20 @@ JOIN (SELECT user_id, arg_min_null(start_station_id, (start_timestamp IS NULL, s
 GROUP BY fs.first_station_id"""
     for n in (1, 3, 7)
 )
+
+
+def _range_report(first: str, last: str) -> str:
+    parts = []
+    days = _days(first, last)
+    for d in days:
+        parts.append(f"SELECT 'summary' AS output, DATE '{d}' AS partition_date, "
+                     f"(SELECT count(*) FROM {_summary(d)}) AS row_count")
+        parts.append(f"SELECT 'registry', DATE '{d}', (SELECT count(*) FROM {_registry_as_of(d)})")
+        for n in (1, 3, 7):
+            c = _plus(d, -n)
+            if c >= first:
+                parts.append(f"SELECT 'retention_{n}', DATE '{c}', (SELECT count(*) FROM {_summary(c)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+DAILY_RANGE_REPORT_SQL = _range_report("2025-04-01", "2025-05-16")

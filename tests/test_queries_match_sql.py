@@ -43,6 +43,7 @@ CASES = [
     (job_runs.retention_sink, oracle.STAGE_ONE_WITH_PARTITION_SQL),
     (job_runs.previous_stage_of, oracle.PREVIOUS_STAGE_OF_SUMMARY_SQL),
     (job_runs.daily_entry, oracle.DAILY_ENTRY_SQL),
+    (job_runs.daily_range, oracle.DAILY_RANGE_REPORT_SQL),
     (job_runs.retention_backfill, oracle.RETENTION_RANGE_SQL),
     (job_runs.summary_backfill, oracle.SUMMARIES_ALL_DAYS_SQL),
     (job_runs.registry_fold, oracle.DAILY_SNAPSHOTS_SQL),
