@@ -84,3 +84,44 @@ def value_flags(trips: DataFrame, stations: DataFrame) -> DataFrame:
         n(unknown_start | unknown_end).alias("n_unknown_station"),
         n(F.to_date("start_timestamp") < F.col("start_date")).alias("n_late"),
     )
+
+
+def rider_kind(col: str = "subscriber_type"):
+    """Subscriber type folded to ``subscriber`` / ``customer`` (trimmed, lower case)."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def conversions(trips: DataFrame) -> DataFrame:
+    """Riders who first rode as customers and later rode as subscribers.
+
+    One row per converted rider: ``user_id``, ``first_customer`` (earliest
+    trip start as a customer), ``converted_at`` (earliest subscriber trip
+    start after it) and ``days_to_convert`` in calendar days. Type variants
+    (case, trailing blanks) count as the same type. The first step is a
+    per-rider minimum (combined map-side); the second joins only the
+    subscriber trips to that one row per rider, so a very active rider is
+    handled by the join's skew splitting, not by one task.
+    """
+    kind = rider_kind()
+    timed = trips.where(F.col("user_id").isNotNull() & F.col("start_timestamp").isNotNull())
+    firsts = timed.groupBy("user_id").agg(
+        F.min("start_timestamp").alias("first_trip"),
+        F.min(F.when(kind == "customer", F.col("start_timestamp"))).alias("first_customer"),
+    ).where(F.col("first_customer") == F.col("first_trip"))
+    subs = timed.where(kind == "subscriber").select("user_id", "start_timestamp")
+    later = subs.join(firsts.select("user_id", "first_customer"), "user_id").where(
+        F.col("start_timestamp") > F.col("first_customer")
+    )
+    return later.groupBy("user_id", "first_customer").agg(
+        F.min("start_timestamp").alias("converted_at")
+    ).withColumn(
+        "days_to_convert", F.datediff(F.to_date("converted_at"), F.to_date("first_customer"))
+    )
+
+
+def conversions_by_day(trips: DataFrame) -> DataFrame:
+    """Per calendar day of conversion: riders converted and their mean days to convert."""
+    return conversions(trips).groupBy(F.to_date("converted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("converted"),
+        F.avg("days_to_convert").alias("avg_days_to_convert"),
+    )

@@ -415,3 +415,22 @@ def _range_report(first: str, last: str) -> str:
 
 
 DAILY_RANGE_REPORT_SQL = _range_report("2025-04-01", "2025-05-16")
+
+SUBSCRIBER_CONVERSIONS_SQL = """
+WITH t AS (
+  SELECT user_id, start_timestamp, lower(trim(subscriber_type)) AS kind FROM trips
+  WHERE user_id IS NOT NULL AND start_timestamp IS NOT NULL
+), f AS (
+  SELECT user_id, min(start_timestamp) AS first_trip,
+    min(start_timestamp) FILTER (WHERE kind = 'customer') AS first_customer
+  FROM t GROUP BY user_id
+), c AS (
+  SELECT f.user_id, f.first_customer,
+    (SELECT min(s.start_timestamp) FROM t s WHERE s.user_id = f.user_id AND s.kind = 'subscriber'
+       AND s.start_timestamp > f.first_customer) AS converted_at
+  FROM f WHERE f.first_customer = f.first_trip
+)
+SELECT CAST(converted_at AS DATE) AS day, count(*) AS converted,
+  avg(CAST(date_diff('day', CAST(first_customer AS DATE), CAST(converted_at AS DATE)) AS INTEGER)) AS avg_days_to_convert
+FROM c WHERE converted_at IS NOT NULL GROUP BY 1
+"""

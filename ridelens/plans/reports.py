@@ -42,6 +42,11 @@ def value_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.value_flags(tables.trips(spark, tables_dir), tables.stations(spark, tables_dir))
 
 
+def subscriber_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, riders who started as customers and first rode as subscribers that day."""
+    return quality.conversions_by_day(tables.trips(spark, tables_dir))
+
+
 # -------------------------------------------------------------- stations
 
 

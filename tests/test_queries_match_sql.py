@@ -63,6 +63,7 @@ CASES = [
     (reports.daily_cohort_curve, oracle.DAILY_COHORT_CURVE_SQL),
     (reports.weekly_cohort_curve, oracle.WEEKLY_COHORT_CURVE_SQL),
     (reports.station_utilisation, oracle.STATION_UTILISATION_SQL),
+    (reports.subscriber_conversions, oracle.SUBSCRIBER_CONVERSIONS_SQL),
     (daily.cohort_rate_by_first_station, oracle.COHORT_RATE_BY_FIRST_STATION_SQL),
 ]
 
