@@ -40,15 +40,36 @@ def _store_registry_as_of(spark: SparkSession, tables_dir: str, wh: jobs.Warehou
     jobs.seed_registry(spark, wh, snap, day)
 
 
-def _stage_upto(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, cohort, horizon: int) -> None:
-    """Write the summary of ``cohort`` and retention stages 1.. ``horizon`` for it."""
+def _store_registries(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, days) -> None:
+    """Store the registry as of each of ``days``, derived from the tables in one plan."""
+    wanted = sorted({as_date(d) for d in days})
+    if not wanted:
+        return
+    snaps = registry.daily_snapshots(
+        tables.carried_snapshot(spark, tables_dir), tables.trips(spark, tables_dir), wanted[0], wanted[-1]
+    ).where(F.col("snapshot_date").isin([F.lit(d) for d in wanted]))
+    rows = snaps.select("user_id", "first_timestamp", F.col("snapshot_date").alias("start_date"))
+    partitions.write_partitioned(rows, wh.registry, wanted, wanted, fmt=wh.output_format)
+
+
+def _stage_days(cohort, horizon: int) -> list:
+    """Processing days of stages 1.. ``horizon`` of ``cohort``."""
+    return [shift(cohort, n) for n in HORIZONS if n <= horizon]
+
+
+def _stage_upto(
+    spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, cohort, horizon: int, store: bool = True
+) -> None:
+    """Write the summary of ``cohort`` and retention stages 1.. ``horizon`` for it.
+
+    The registry snapshots the stages read are stored first (unless the
+    caller already stored them).
+    """
     c = as_date(cohort)
+    if store:
+        _store_registries(spark, tables_dir, wh, _stage_days(c, horizon))
     jobs.run_summary(spark, wh, c)
-    for n in HORIZONS:
-        if n > horizon:
-            break
-        d = shift(c, n)
-        _store_registry_as_of(spark, tables_dir, wh, d)
+    for d, n in zip(_stage_days(c, horizon), HORIZONS):
         jobs.run_retention(spark, wh, d, n)
 
 
@@ -208,12 +229,15 @@ def daily_entry(spark: SparkSession, tables_dir: str, day="2025-04-17") -> DataF
     """
     d = as_date(day)
     wh = fresh_warehouse(spark, tables_dir, "daily-entry")
+    plan = []
     for n in HORIZONS:
         earlier = [m for m in HORIZONS if m < n]
-        _stage_upto(spark, tables_dir, wh, shift(d, -n), max(earlier) if earlier else 0)
-    _store_registry_as_of(spark, tables_dir, wh, shift(d, -1))
-    report = jobs.run_day(spark, wh, d)
-    return report
+        plan.append((shift(d, -n), max(earlier) if earlier else 0))
+    needed = [shift(d, -1)] + [day_ for c, h in plan for day_ in _stage_days(c, h)]
+    _store_registries(spark, tables_dir, wh, needed)
+    for c, h in plan:
+        _stage_upto(spark, tables_dir, wh, c, h, store=False)
+    return jobs.run_day(spark, wh, d)
 
 
 def daily_range(
