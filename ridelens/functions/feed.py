@@ -27,8 +27,8 @@ def parsed(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Empty or white-space-only text (including a null line)."""
-    return F.coalesce(F.trim(line) == F.lit(""), F.lit(True))
+    """Empty or white-space-only text, tabs included (and a null line)."""
+    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
 def is_object_line(line: Column, value: Column) -> Column:

@@ -23,6 +23,7 @@ LINES = [
     "   ",
     "[1, 2]",
     '{"user_id": "q"} trailing',
+    "\t \t",
 ]
 
 
@@ -47,14 +48,14 @@ def test_typed_rows_follow_the_field_rules(spark):
 def test_quarantine_and_typed_rows_partition_the_lines(spark):
     lines = _lines(spark)
     bad = {r.line_no: r.reason for r in feed.quarantine(lines).collect()}
-    assert bad == {6: "malformed", 7: "empty", 8: "empty", 9: "malformed", 10: "malformed"}
+    assert bad == {6: "malformed", 7: "empty", 8: "empty", 9: "malformed", 10: "malformed", 11: "empty"}
     good = {r.line_no for r in feed.typed_trips(lines).collect()}
     assert good.isdisjoint(bad) and good | set(bad) == set(range(1, len(LINES) + 1))
 
 
 def test_field_profile_counts(spark):
     p = feed.field_profile(_lines(spark)).collect()[0].asDict()
-    assert p["n_lines"] == 10 and p["n_malformed"] == 5
+    assert p["n_lines"] == 11 and p["n_malformed"] == 6
     assert p["n_no_user"] == 2 and p["n_numeric_user"] == 1
     assert p["n_bad_duration"] == 3 and p["n_quoted_duration"] == 1
     assert p["n_no_zip_field"] == 3 and p["n_bad_timestamp"] == 2
