@@ -17,10 +17,6 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # offset, which is ignored so the wall-clock time is kept.
 TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
-# The fields a trip line carries; anything else on the line is ignored.
-TEXT_FIELDS = ["user_id", "subscriber_type", "start_station_id", "zip_code", "end_station_id"]
-
-
 def parsed(line: Column) -> Column:
     """The line as a ``VARIANT``, or null when it is not valid JSON."""
     return F.try_parse_json(line)
