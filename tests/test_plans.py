@@ -37,3 +37,13 @@ def test_day_filter_and_columns_reach_the_scan(spark):
     plan = _plan(daily.day_summary(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(start_date), EqualTo(start_date,2025-04-10)]" in plan
     assert "start_timestamp" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize(
+    "query", [daily.first_seen_all, daily.day_summary, reports.daily_active, reports.station_balance],
+    ids=lambda q: q.__name__,
+)
+def test_per_key_work_combines_before_the_shuffle(spark, query):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "partial_" in before_shuffle
