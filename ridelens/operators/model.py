@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import skew_aware_lookup
+
 FEATURES = [
     "n_trips",
     "n_round_trips",
@@ -47,7 +49,8 @@ def first_days(trips: DataFrame, carried_ids: DataFrame) -> DataFrame:
 
 def first_day_features(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Per new rider, features from the trips that started on its first day."""
-    day_trips = trips.where(F.col("start_timestamp").isNotNull()).join(riders, "user_id").where(
+    timed = trips.where(F.col("start_timestamp").isNotNull())
+    day_trips = skew_aware_lookup(timed, riders.select("user_id", "first_day"), "user_id", "inner").where(
         F.to_date("start_timestamp") == F.col("first_day")
     )
     kind = F.lower(F.trim(F.col("subscriber_type")))

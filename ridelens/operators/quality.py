@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import TRIPS
+from .joins import skew_aware_lookup
 
 TRIP_ROW = TRIPS.fieldNames()
 
@@ -99,8 +100,8 @@ def conversions(trips: DataFrame) -> DataFrame:
     start after it) and ``days_to_convert`` in calendar days. Type variants
     (case, trailing blanks) count as the same type. The first step is a
     per-rider minimum (combined map-side); the second joins only the
-    subscriber trips to that one row per rider, so a very active rider is
-    handled by the join's skew splitting, not by one task.
+    subscriber trips to that one row per rider, spreading a very active
+    rider's trips over several tasks.
     """
     kind = rider_kind()
     timed = trips.where(F.col("user_id").isNotNull() & F.col("start_timestamp").isNotNull())
@@ -109,7 +110,7 @@ def conversions(trips: DataFrame) -> DataFrame:
         F.min(F.when(kind == "customer", F.col("start_timestamp"))).alias("first_customer"),
     ).where(F.col("first_customer") == F.col("first_trip"))
     subs = timed.where(kind == "subscriber").select("user_id", "start_timestamp")
-    later = subs.join(firsts.select("user_id", "first_customer"), "user_id").where(
+    later = skew_aware_lookup(subs, firsts.select("user_id", "first_customer"), "user_id", "inner").where(
         F.col("start_timestamp") > F.col("first_customer")
     )
     return later.groupBy("user_id", "first_customer").agg(

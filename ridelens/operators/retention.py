@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, calendar_age, check_horizon, shift
 from ..schemas import HORIZONS, RETENTION, RETENTION_COLUMNS, SUMMARY, conform
 from .durations import average_duration, average_duration_by_day
+from .joins import skew_aware_lookup
 from .registry import first_seen
 
 FLAG = {n: f"retention_{n}" for n in HORIZONS}
@@ -30,14 +31,13 @@ def attach_first_seen(trips_day: DataFrame, registry: DataFrame) -> DataFrame:
     """Each trip with its rider's ``first_timestamp`` from ``registry``.
 
     The trip's own ``user_id`` is kept even without a match. The registry is
-    first narrowed to the day's riders; Spark broadcasts that side only when
-    its measured size is small, and otherwise sort-merge joins with skew
-    splitting.
+    first narrowed to the day's riders, and the per-trip join spreads the
+    trips of a very active rider over several tasks instead of one.
     """
     riders = trips_day.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     known = registry.select("user_id", "first_timestamp").join(riders, "user_id", "left_semi")
     trip_cols = [c for c in trips_day.columns if c != "first_timestamp"]
-    return trips_day.join(known, "user_id", "left").select(*trip_cols, "first_timestamp")
+    return skew_aware_lookup(trips_day.select(*trip_cols), known, "user_id").select(*trip_cols, "first_timestamp")
 
 
 def with_user_age(trips_day: DataFrame, registry: DataFrame) -> DataFrame:
