@@ -172,34 +172,31 @@ def cohort_flags(trips: DataFrame, carried: DataFrame, cohort_day) -> DataFrame:
         )
         .join(cohort, "user_id", "left_semi")
     )
+    # per rider, the set of trip dates filed on each processing day: built
+    # map-side and a handful of dates per set, whatever the rider's trip count
     activity = (
         trips.where(F.col("start_date").isin([F.lit(d) for d in proc.values()]))
         .where(F.col("user_id").isNotNull())
-        .select("user_id", "start_date", F.to_date("start_timestamp").alias("trip_date"))
-        .distinct()
-        .join(cohort, "user_id", "left_semi")
-    )
-    hits = activity.join(registries.select("user_id", *[f"first_{n}" for n in HORIZONS]), "user_id").select(
-        "user_id",
-        *[
-            F.when(
-                (F.col("start_date") == F.lit(proc[n]))
-                & (F.datediff("trip_date", F.to_date(f"first_{n}")) == F.lit(n)),
-                1,
-            ).alias(f"hit_{n}")
-            for n in HORIZONS
-        ],
-    ).groupBy("user_id").agg(*[F.max(f"hit_{n}").alias(f"hit_{n}") for n in HORIZONS])
-    return (
-        registries.select("user_id", F.to_date("first_0").alias("first_date"))
-        .join(hits, "user_id", "left")
-        .select(
-            "user_id",
-            "first_date",
-            *[F.coalesce(F.col(f"hit_{n}"), F.lit(0)).cast("int").alias(f"hit_{n}") for n in HORIZONS],
+        .groupBy("user_id")
+        .agg(
+            *[
+                F.collect_set(
+                    F.when(F.col("start_date") == F.lit(proc[n]), F.to_date("start_timestamp"))
+                ).alias(f"dates_{n}")
+                for n in HORIZONS
+            ]
         )
     )
 
+    def hit(n):
+        first = F.to_date(f"first_{n}")
+        returned = F.exists(f"dates_{n}", lambda d: F.datediff(d, first) == F.lit(n))
+        return F.coalesce(returned.cast("int"), F.lit(0)).alias(f"hit_{n}")
+
+    return registries.join(activity, "user_id", "left").select(
+        "user_id", F.to_date("first_0").alias("first_date"), *[hit(n) for n in HORIZONS]
+    )
+
 
 def retention_chain(trips: DataFrame, carried: DataFrame, cohort_day) -> DataFrame:
     """The cohort day's summary rows with all three flags, as after the staged runs.
