@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, packing
+from . import bpe, minhash, packing
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"))
