@@ -7,8 +7,9 @@ similarity by bit counts; only pairs far below the limit are dismissed that way,
 all others are compared on their whole sets.
 
 Large groups never form all their pairs. Equal sets are one class from the start.
-Within a band each class is first compared with the smallest one there, which joins
-almost every group of copies; after that only pairs from different components are left.
+Within a band each class is first compared with the one there that meets most others
+(the original, where many copies differ), which joins almost every group. What is left,
+pairs from different components, is compared in blocks inside tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .blocks import TASK, brought_together, groups, roots, with_blocks
 from .components import connected, stored
 from .shingles import distinct_sets, mixed
 
@@ -34,8 +36,14 @@ KEPT_BITS = 2
 # Standard errors by which an estimate must fall short before a pair is dismissed.
 MARGIN = 6
 
+# Slots that tell which texts may be needed again (a broadcast of 20 MB at most).
+FILTER_SLOTS = 1 << 20
+
 SLICE_ROWS = 128
 
+# Documents of a group, and shingles, that are compared at once.
+BLOCK, COLUMNS = 512, 1 << 14
+
 _random = np.random.default_rng(7_001)
 _FACTOR = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
@@ -145,6 +153,46 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.mapInArrow(run, schema)
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of every two sets, from products of their incidence matrix."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(often > 1) - 1  # a shingle of one set is shared with none
+    use = often[place] > 1
+    rows, place = rows[use], column[place[use]]
+    order = np.argsort(place, kind="stable")
+    rows, place = rows[order], place[order]
+    out = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, COLUMNS):
+        a, b = np.searchsorted(place, [first, first + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[rows[a:b], place[a:b] - first] = 1
+        out += (held @ held.T).astype(np.int64)
+    return out
+
+
+def links_across(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between documents of one group that lie in different components, as few as join them."""
+    order = [*TASK, "centre"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, order):
+            component = table["component"].to_numpy()
+            if component.min() == component.max():
+                continue
+            sets = distinct_sets(table["text"].combine_chunks(), words)
+            shared, size = shared_counts(sets), np.array([len(s) for s in sets])
+            alike = 100 * shared >= percent * (size[:, None] + size - shared)
+            a, b = np.nonzero(np.triu(alike & (component[:, None] != component), 1))
+            root = roots(len(sets), a, b)
+            ids, moved = table["id"].to_numpy(), np.flatnonzero(root != np.arange(len(sets)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
+
+    together = brought_together(rows, ["centre"]).select(*order, "id", "component", "text")
+    kind = rows.schema["id"].dataType
+    return together.mapInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+
 def near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -169,13 +217,20 @@ def near_duplicates(
     member = stored(spark, member.select("id", "n_shingles", F.coalesce("class_id", "id").alias("class_id")), "classes")
     heads = sketch.join(member.where("id = class_id and n_shingles > 0").select("id"), "id", "left_semi")
 
-    # Classes that share a band with another.
+    # Classes that share a band with another, and in each band the one that meets most others.
     banded = heads.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    together = stored(spark, banded.join(shared.select("band", "first"), "band"), "bands")
-    met = together.select("id").distinct()
-    signature = stored(spark, heads.select("id", "signature").join(met, "id", "left_semi"), "signatures")
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    together = stored(spark, banded.join(shared, "band"), "bands")
+    meetings = stored(spark, together.groupBy("id").agg(F.sum("size").alias("met")), "meetings")
+    central = F.max(F.struct("met", "id"))["id"]
+    centres = together.join(meetings, "id").groupBy("band").agg(central.alias("centre"))
+    signature = stored(spark, heads.select("id", "signature").join(meetings, "id", "left_semi"), "signatures")
+
+    # Their texts. A table of at most FILTER_SLOTS slots sorts out most others before the join.
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
+    used = F.broadcast(meetings.select(slot).distinct())
     source = docs.select(docs[key].alias("id"), docs[text].alias("text"))
+    source = source.select("*", slot).join(used, "slot", "left_semi").drop("slot")
     texts = stored(spark, source.join(signature.select("id"), "id", "left_semi"), "texts")
     limit = lowest_estimate(percent)
 
@@ -187,26 +242,25 @@ def near_duplicates(
             .select("a", "b")
         )
 
-    stars = together.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(spark, confirmed(worth_comparing(stars), texts, words, percent), "links")
+    stars = stored(spark, together.join(centres, "band").select("id", "centre").distinct(), "stars")
+    near = (
+        stars.where("id != centre")
+        .join(signature.toDF("id", "bits"), "id")
+        .join(signature.toDF("centre", "centre_bits"), "centre")
+        .where(estimated_similarity("bits", "centre_bits") >= limit)
+    )
+    links = stored(spark, confirmed(near.select(F.col("id").alias("a"), F.col("centre").alias("b")), texts, words, percent), "links")
     reached = connected(spark, links)
 
-    # What is left: pairs that share a band but not yet a component.
-    placed = together.join(reached, "id", "left").select(
-        "band", "id", F.coalesce("component_id", "id").alias("component")
-    )
-    mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(
-        spark, placed.join(mixed_bands.where("low < high").select("band"), "band", "left_semi"), "mixed"
-    )
-    apart = (
-        placed.toDF("band", "a", "component_a")
-        .join(placed.toDF("band", "b", "component_b"), "band")
-        .where("component_a < component_b")
-        .select("a", "b")
-        .distinct()
+    # Documents that share a band also share its centre, so groups by centre hold all pairs that are left.
+    placed = stars.join(reached, "id", "left").select("centre", "id", F.coalesce("component_id", "id").alias("component"))
+    sizes = (
+        placed.groupBy("centre")
+        .agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last"))
+        .where("first < last and size > 2")
     )
-    more = confirmed(worth_comparing(apart), texts, words, percent)
+    apart = with_blocks(placed, ["centre"], sizes, BLOCK).join(texts, "id")
+    more = stored(spark, links_across(apart, words, percent), "links")
     reached = connected(spark, links.union(more))
 
     found = member.join(reached.toDF("class_id", "component_id"), "class_id", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, minhash, packing
+from . import bpe, languages, licenses, minhash, packing, pseudonyms, quality, vectors
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,46 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return minhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label whose cosine is at least 0.93."""
+    return vectors.near_duplicates(read(spark, tables_dir, "embeddings"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    docs = read(spark, tables_dir, "documents")
+    return pseudonyms.pseudonymise(docs, pseudonyms.session_secret(spark))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known licences that stand in each document."""
+    return licenses.scan(read(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, with the fifth of them marked whose labels were not learned from."""
+    docs = read(spark, tables_dir, "documents")
+    trees = quality.fit(docs, read(spark, tables_dir, "labels"))
+    return quality.scored(docs.select("doc_id", "text"), trees).select(
+        "doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document from its text, its declared language and what is usual for its source."""
+    docs = read(spark, tables_dir, "documents")
+    return languages.identify(docs, languages.fit(docs), declared=F.col("lang"), host=F.col("source"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page from its visible text, markup, country ending and host."""
+    pages = read(spark, tables_dir, "pages").select(
+        "page_id",
+        languages.visible_text(F.col("html")).alias("text"),
+        languages.markup_language(F.col("html")).alias("markup"),
+        F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1).alias("host"),
+    )
+    profile = languages.fit(read(spark, tables_dir, "documents"))
+    return languages.identify(pages, profile, key="page_id", declared=F.col("markup"), host=F.col("host"))
