@@ -30,13 +30,19 @@ def is_blank(line: Column) -> Column:
 def is_object_line(line: Column, value: Column) -> Column:
     """Whether the line is exactly one JSON object.
 
-    The parser stops after the first complete value, so the text must also
-    end with the object's closing brace (trailing white space allowed).
+    The parser stops after the first complete value. So the line is also read as
+    the only element of an array and as the first of two object fields: whatever
+    follows the object breaks one of the two.
     """
-    return (
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    framed = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"_end":true}')))
+    return F.coalesce(
         value.isNotNull()
         & F.schema_of_variant(value).startswith("OBJECT")
-        & line.rlike(r"\}\s*$")
+        & F.schema_of_variant(listed).startswith("ARRAY")
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get(framed, "$._end", "boolean"), F.lit(False)),
+        F.lit(False),
     )
 
 

@@ -251,7 +251,7 @@ def daily_range(
 def resume_range(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, first, last, stop_after=None) -> DataFrame:
     """``jobs.run_range`` over ``wh`` seeded with the carried snapshot."""
     carried = tables.carried_snapshot(spark, tables_dir)
-    return jobs.run_range(spark, wh, first, last, carried=carried, stop_after=stop_after, validate=False)
+    return jobs.run_range(spark, wh, first, last, carried=carried, stop_after=stop_after)
 
 
 # -------------------------------------------------------------- backfills
@@ -300,13 +300,12 @@ def ingest_feed(lines: DataFrame, root: str, days, fmt: str = "parquet") -> tupl
     trips_root = f"{root.rstrip('/')}/trips"
     bad_root = f"{root.rstrip('/')}/quarantine"
     wanted = [as_date(d) for d in days]
-    present = backfill._filing_days(lines, min(wanted), max(wanted)) if wanted else []
     # each line is parsed once for both outputs; a lost cached block is
     # recomputed from the lines
     parsed = feed.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        partitions.write_partitioned(feed.typed_trips(parsed), trips_root, wanted, present, fmt=fmt)
-        partitions.write_partitioned(feed.quarantine(parsed), bad_root, wanted, present, fmt=fmt)
+        partitions.write_partitioned(feed.typed_trips(parsed), trips_root, wanted, fmt=fmt)
+        partitions.write_partitioned(feed.quarantine(parsed), bad_root, wanted, fmt=fmt)
     finally:
         parsed.unpersist()
     return trips_root, bad_root

@@ -129,7 +129,7 @@ def write_partitioned(
     df: DataFrame,
     root: str,
     days: Iterable,
-    produced_days: Iterable,
+    produced_days: Iterable | None = None,
     *,
     partition_col: str = PARTITION_COL,
     fmt: str = "parquet",
@@ -137,15 +137,19 @@ def write_partitioned(
     """Replace the partitions of ``days`` with ``df``'s rows in one job.
 
     ``days`` are all the days the write is responsible for, and
-    ``produced_days`` those among them that ``df`` has rows for. The rows are
+    ``produced_days`` those among them that ``df`` has rows for (taken from the
+    rows if not given). Each day goes to as few files as its size allows. The rows are
     written with dynamic partition overwrite, so partitions outside ``days``
     stay as they are; the other days of ``days`` are written empty, so a
     rerun clears a day whose result became empty.
     """
     wanted = sorted({as_date(d) for d in days})
+    if produced_days is None:
+        produced_days = [row[0] for row in df.select(partition_col).distinct().collect()]
     produced = {as_date(d) for d in produced_days}
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
