@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Distinct chunks of text whose ids one Python worker remembers (about 200 MB at most).
-CACHED_CHUNKS = 1_000_000
+# Distinct chunks of text whose ids one Python worker remembers (about 60 MB at most).
+CACHED_CHUNKS = 250_000
 CACHED_CHUNK_CHARS = 64
 
 # Bytes of the words that are merged side by side; longer ones are streamed.
