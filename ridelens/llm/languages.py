@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import stored
+from .samples import sampled
 
-# Texts with a declared language that the trigram model is fitted on, at most.
+# Texts with a declared language that the trigram model is fitted on, about.
 TRAINING_ROWS = 5_000
 
 # A text counts as at most this many independent trigrams, as neighbours repeat each other.
@@ -67,12 +68,14 @@ class Profile:
         return self.weights[:, used] @ counts[used] * (min(len(slots), FULL_WEIGHT) / len(slots))
 
 
-def fit(texts: DataFrame, text: str = "text", language: str = "lang") -> Profile:
-    """Trigram counts by declared language over at most ``TRAINING_ROWS`` texts, chosen by a hash of the text."""
-    known = texts.select(texts[text].alias("text"), F.lower(texts[language]).alias("language")).where(
-        F.col("text").isNotNull() & F.col("language").isNotNull()
-    )
-    sample = known.select("*", F.xxhash64("text").alias("order")).orderBy("order").limit(TRAINING_ROWS)
+def fit(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> Profile:
+    """Trigram counts by declared language over about ``TRAINING_ROWS`` texts, chosen by a hash of the key.
+
+    Texts are counted where they lie; only the sums per language and slot reach the driver.
+    """
+    rows = texts.where(texts[language].isNotNull()).count()
+    known = texts.select(texts[key].alias("id"), texts[text].alias("text"), F.lower(texts[language]).alias("language"))
+    sample = known.where(F.col("text").isNotNull() & F.col("language").isNotNull() & sampled(F.col("id"), rows, TRAINING_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -80,17 +83,18 @@ def fit(texts: DataFrame, text: str = "text", language: str = "lang") -> Profile
             for one, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts.setdefault(name, np.zeros(SLOTS, np.int64))
                 counts[name] += np.bincount(trigrams(one), minlength=SLOTS)
-        names = list(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array([counts[n] for n in names], pa.list_(pa.int64()))],
-            names=["language", "counts"],
-        )
-
-    total: dict[str, np.ndarray] = {}
-    for row in sample.select("text", "language").mapInArrow(run, "language string, counts array<long>").toLocalIterator():
-        total[row.language] = total.get(row.language, 0) + np.array(row.counts)
-    languages = sorted(total)
-    counts = np.array([total[n] for n in languages], float).reshape(-1, SLOTS) + 0.1
+        for name, own in counts.items():
+            used = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(own[used])],
+                names=["language", "slot", "n"],
+            )
+
+    parts = sample.select("text", "language").mapInArrow(run, "language string, slot long, n long")
+    total = parts.groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(total["language"].unique())
+    counts = np.full((len(languages), SLOTS), 0.1)
+    counts[np.searchsorted(languages, total["language"]), total["slot"]] += total["n"]
     return Profile(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .samples import sampled
 from .shingles import word_hashes
 
-# Labelled documents that the trees are grown on, at most.
+# Labelled documents that the trees are grown on, about.
 TRAINING_ROWS = 20_000
 
 # Score from which a document counts as good.
@@ -130,11 +131,11 @@ def held_out(key: str) -> F.Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality") -> Trees:
-    """Grow trees on at most ``TRAINING_ROWS`` labelled documents, chosen by a hash; held-out ones are never used."""
+    """Grow trees on about ``TRAINING_ROWS`` labelled documents, chosen by a hash; held-out ones are never used."""
     known = labels.select(labels[key].alias("id"), labels[label].cast("double").alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0.0, 1.0) & ~held_out("id")
     )
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+    chosen = known.where(sampled(F.col("id"), known.count(), TRAINING_ROWS))
     source = docs.select(docs[key].alias("id"), docs[text].alias("text")).join(F.broadcast(chosen), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

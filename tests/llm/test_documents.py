@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.llm import chat, languages, licenses, quality, syncmers
+from ridelens.llm.samples import sampled
 
 CHOICE = random.Random(8)
 
@@ -67,7 +68,16 @@ def test_statistics_do_not_depend_on_neighbours():
 def profile(spark):
     words = {"en": "the and with that which water have from", "de": "der und nicht mit eine wasser haben von", "fr": "le et avec que une eau avoir pour"}
     rows = [(" ".join(CHOICE.choices(w.split(), k=30)), lang) for lang, w in words.items() for _ in range(40)]
-    return languages.fit(spark.createDataFrame([*rows, (None, "en"), ("the", None)], "text string, lang string"))
+    rows = [(i, *row) for i, row in enumerate([*rows, (None, "en"), ("the", None)])]
+    return languages.fit(spark.createDataFrame([*rows, (None, "xx", "xx")], "doc_id long, text string, lang string"))
+
+
+def test_samples_are_bounded_and_whole_when_small(spark):
+    ids = spark.range(20_000).union(spark.createDataFrame([(None,)], "id long"))
+    assert ids.where(sampled(F.col("id"), 20_001, 30_000)).count() == 20_000
+    assert abs(ids.where(sampled(F.col("id"), 20_001, 4_000)).count() - 4_000) < 300
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert languages.fit(none).languages == []
 
 
 def test_languages_join_text_with_hints(spark, profile):
