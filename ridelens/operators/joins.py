@@ -48,13 +48,13 @@ def skew_aware_lookup(
     Hot keys' rows in ``big`` get a salt from a hash of the whole row (so a
     recomputed task assigns the same salt), and their lookup row is copied
     once per salt. Equality on ``key`` stays plain, so a null key never
-    matches. The hot-key list holds at most ``1 / hot_share`` rows, which is
+    matches; such rows are spread over all salts too. The hot-key list holds at most ``1 / hot_share`` rows, which is
     why broadcasting it is safe.
     """
     hot = F.broadcast(hot_keys(big, key, hot_share))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long")
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long")
     ).drop("_hot")
     salts = F.when(
         F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))

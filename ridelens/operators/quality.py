@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import TRIPS
 from .joins import skew_aware_lookup
@@ -27,6 +28,24 @@ def drop_repeats(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_ROW).distinct()
 
 
+def clean_history(trips: DataFrame) -> DataFrame:
+    """Trips from any sources with text tidied, each distinct one once, and its number of ``copies``.
+
+    Text loses blanks at its ends and is null if nothing is left; the two known rider
+    types get one spelling. Everything else stays as it is.
+    """
+    columns = []
+    for field in TRIPS.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = F.nullif(F.trim(value), F.lit(""))
+        if field.name == "subscriber_type":
+            for usual in ("Subscriber", "Customer"):
+                value = F.when(F.lower(value) == usual.lower(), usual).otherwise(value)
+        columns.append(value.alias(field.name))
+    return trips.select(*columns).groupBy(*TRIPS.fieldNames()).agg(F.count("*").alias("copies"))
+
+
 def repeat_report(trips: DataFrame) -> DataFrame:
     """Per filing day: rows, distinct rows and how many rows repeat another."""
     per_row = trips.groupBy(*TRIP_ROW).agg(F.count(F.lit(1)).alias("copies"))

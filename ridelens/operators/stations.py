@@ -128,6 +128,28 @@ def duration_percentiles(trips: DataFrame, fractions=(0.5, 0.9)) -> DataFrame:
     )
 
 
+def stock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per date and station, bikes and free docks needed at midnight to serve every trip.
+
+    Each trip takes a bike at its start and brings one when it ends, perhaps on a later
+    date. Movements are added up per second before the running balance is taken, so a
+    busy station has at most one row per second of the day.
+    """
+    used = trips.dropna(subset=["start_timestamp", "start_station_id", "end_station_id"]).where("duration_sec >= 0").distinct()
+    ends = F.col("start_timestamp") + F.make_dt_interval(secs=F.col("duration_sec"))
+    taken = F.struct(F.col("start_station_id").alias("station_id"), F.col("start_timestamp").alias("at"), F.lit(-1).alias("bikes"))
+    brought = F.struct(F.col("end_station_id").alias("station_id"), ends.alias("at"), F.lit(1).alias("bikes"))
+    moves = used.select(F.inline(F.array(taken, brought))).groupBy("station_id", "at").agg(F.sum("bikes").alias("bikes"))
+    so_far = Window.partitionBy("day", "station_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    balance = moves.withColumn("day", F.to_date("at")).withColumn("balance", F.sum("bikes").over(so_far))
+    needs = balance.groupBy("day", "station_id").agg(
+        F.greatest(F.lit(0), -F.min("balance")).alias("bikes_needed"),
+        F.greatest(F.lit(0), F.max("balance")).alias("free_docks_needed"),
+    )
+    docks = stations.select("station_id", "dock_count")
+    return needs.join(docks, "station_id", "left").select("day", "station_id", "bikes_needed", "free_docks_needed", "dock_count")
+
+
 def _pname(p: float) -> str:
     return f"p{int(round(p * 100))}"
 

@@ -10,13 +10,15 @@ the filing day.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import as_date, check_horizon, shift
-from ..operators import registry
-from ..schemas import HORIZONS, RETENTION, SUMMARY, USERS, with_field
+from ..operators import quality, registry
+from ..schemas import HORIZONS, RETENTION, SUMMARY, TRIPS, USERS, with_field
 from ..sources import partitions, storage, tables
 from . import backfill, jobs
 
@@ -227,8 +229,17 @@ def daily_entry(spark: SparkSession, tables_dir: str, day="2025-04-17") -> DataF
     summary of ``day - 1``, stage 1 of ``day - 3`` and stage 3 of
     ``day - 7``) is produced first with the same job code.
     """
+    return _run_entry(spark, tables_dir, fresh_warehouse(spark, tables_dir, "daily-entry"), day)
+
+
+def json_outputs(spark: SparkSession, tables_dir: str, day="2025-04-17") -> DataFrame:
+    """Run all five stages of ``day`` with JSON Lines as their format and return the lines written."""
+    wh = dataclasses.replace(fresh_warehouse(spark, tables_dir, "daily-json"), output_format="json")
+    return jobs.read_lines(spark, wh, _run_entry(spark, tables_dir, wh, day))
+
+
+def _run_entry(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, day) -> DataFrame:
     d = as_date(day)
-    wh = fresh_warehouse(spark, tables_dir, "daily-entry")
     plan = []
     for n in HORIZONS:
         earlier = [m for m in HORIZONS if m < n]
@@ -322,7 +333,6 @@ def _feed_days(lines: DataFrame) -> list:
 
 def _read_typed(spark: SparkSession, root: str, days) -> DataFrame:
     from ..operators.feed import TYPED_COLUMNS
-    from ..schemas import TRIPS
 
     data = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -341,6 +351,22 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_typed(spark, trips_root, days)
 
 
+def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge trips and ingested feed lines into one history by filing day, each trip once.
+
+    Lines that cannot be read go to the quarantine. A rerun replaces the days it writes.
+    """
+    lines, root = tables.trip_feed(spark, tables_dir), storage.fresh_location(spark, "trip-history")
+    days = _feed_days(lines)
+    fed, _ = ingest_feed(lines, root, days)
+    columns = TRIPS.fieldNames()
+    both = tables.trips(spark, tables_dir).unionByName(_read_typed(spark, fed, days).select(*columns))
+    history = quality.clean_history(both)
+    filed = [r[0] for r in both.select("start_date").distinct().collect()]
+    partitions.write_partitioned(history, f"{root}/history", filed, filed)
+    return spark.read.schema(history.schema).parquet(f"{root}/history").select(*history.columns) if filed else history
+
+
 def feed_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every feed line; return the quarantined lines read back."""
     lines = tables.trip_feed(spark, tables_dir)

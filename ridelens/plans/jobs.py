@@ -16,6 +16,7 @@ also cuts lineage between days.
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
 from pyspark import StorageLevel
 
@@ -141,6 +142,24 @@ def previous_stage(spark: SparkSession, wh: Warehouse, horizon: int, cohort) ->
     return read_stage(spark, wh, HORIZONS[HORIZONS.index(horizon) - 1], cohort)
 
 
+def output_root(wh: Warehouse, output: str) -> str:
+    """Folder of an output by its name in a run's report."""
+    if output.startswith("retention_"):
+        return wh.stage_root(int(output.removeprefix("retention_")))
+    return {"summary": wh.summary, "registry": wh.registry}[output]
+
+
+def read_lines(spark: SparkSession, wh: Warehouse, report: DataFrame) -> DataFrame:
+    """The lines of the JSON partitions in a run's report: ``output``, ``partition_date``, ``line``."""
+    parts = [
+        spark.read.text(partitions.leaf(output_root(wh, r.output), r.partition_date)).select(
+            F.lit(r.output).alias("output"), F.lit(r.partition_date).alias("partition_date"), F.col("value").alias("line")
+        )
+        for r in report.collect()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 # ----------------------------------------------------------------- writes
 
 
@@ -215,12 +234,12 @@ def check_snapshot_step(spark: SparkSession, wh: Warehouse, day) -> None:
     expected = inputs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("first_timestamp").alias("expected")
     )
-    bad = expected.join(written, "user_id", "left").where(
-        F.col("written").isNull() & F.col("expected").isNotNull()
+    bad = expected.join(written.withColumn("present", F.lit(True)), "user_id", "left").where(
+        F.col("present").isNull()
+        | F.col("written").isNull() & F.col("expected").isNotNull()
         | (F.col("written") > F.col("expected"))
     )
-    missing = expected.join(written, "user_id", "left_anti")
-    if bad.limit(1).count() or missing.limit(1).count():
+    if not bad.isEmpty():
         raise RegistryViolation(f"registry snapshot {day_label(day)} under {wh.registry} is inconsistent")
 
 

@@ -434,3 +434,57 @@ SELECT CAST(converted_at AS DATE) AS day, count(*) AS converted,
   avg(CAST(date_diff('day', CAST(first_customer AS DATE), CAST(converted_at AS DATE)) AS INTEGER)) AS avg_days_to_convert
 FROM c WHERE converted_at IS NOT NULL GROUP BY 1
 """
+
+RIDER_GROWTH_SQL = """
+WITH t AS (
+  SELECT DISTINCT user_id, CAST(floor(date_diff('day', DATE '2025-04-01', CAST(start_timestamp AS DATE)) / 7.0) AS INTEGER) AS p
+  FROM trips WHERE user_id IS NOT NULL AND start_timestamp IS NOT NULL
+), periods AS (
+  SELECT unnest(range(0, (SELECT max(date_diff('day', DATE '2025-04-01', CAST(start_timestamp AS DATE))) FROM trips) // 7 + 1)) AS p
+), f AS (
+  SELECT t.p,
+    NOT EXISTS (SELECT 1 FROM t o WHERE o.user_id = t.user_id AND o.p < t.p)
+      AND NOT EXISTS (SELECT 1 FROM rider_registry r WHERE r.user_id = t.user_id) AS is_new,
+    t.p > 0 AND EXISTS (SELECT 1 FROM t o WHERE o.user_id = t.user_id AND o.p = t.p - 1) AS stayed
+  FROM t
+), c AS (
+  SELECT p, count(*) AS active, count(*) FILTER (WHERE is_new) AS new_riders, count(*) FILTER (WHERE stayed) AS retained
+  FROM f GROUP BY p
+)
+SELECT DATE '2025-04-01' + CAST(7 * periods.p AS INTEGER) AS period_start, coalesce(c.active, 0) AS active,
+  coalesce(c.new_riders, 0) AS new_riders, coalesce(c.retained, 0) AS retained,
+  coalesce(c.active - c.new_riders - c.retained, 0) AS resurrected,
+  CASE WHEN periods.p = 0 THEN 0 ELSE coalesce(b.active, 0) - coalesce(c.retained, 0) END AS churned
+FROM periods LEFT JOIN c ON c.p = periods.p LEFT JOIN c b ON b.p = periods.p - 1
+"""
+
+ROUTE_HABITS_SQL = """
+WITH days AS (SELECT DISTINCT start_date AS day FROM trips), r AS (
+  SELECT d.day, t.user_id, t.start_station_id, t.end_station_id, count(*) AS n
+  FROM days d JOIN trips t ON t.start_date BETWEEN d.day - 27 AND d.day
+  WHERE t.user_id IS NOT NULL AND t.start_station_id IS NOT NULL AND t.end_station_id IS NOT NULL GROUP BY ALL
+), k AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY day, user_id) AS BIGINT) AS trips,
+    row_number() OVER (PARTITION BY day, user_id ORDER BY n DESC, start_station_id, end_station_id) AS place
+  FROM r
+)
+SELECT day, user_id, start_station_id, end_station_id, n AS route_trips, trips, n / trips AS share FROM k WHERE place = 1
+"""
+
+STOCK_NEEDS_SQL = """
+WITH u AS (
+  SELECT DISTINCT * FROM trips WHERE start_timestamp IS NOT NULL AND start_station_id IS NOT NULL
+    AND end_station_id IS NOT NULL AND duration_sec >= 0
+), m AS (
+  SELECT start_station_id AS station_id, start_timestamp AS moment, -1 AS d FROM u
+  UNION ALL
+  SELECT end_station_id, start_timestamp + to_microseconds(CAST(duration_sec * 1000000 AS BIGINT)), 1 FROM u
+), b AS (
+  SELECT CAST(moment AS DATE) AS day, station_id,
+    sum(d) OVER (PARTITION BY CAST(moment AS DATE), station_id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS balance
+  FROM m
+)
+SELECT day, b.station_id, greatest(0, -min(balance)) AS bikes_needed, greatest(0, max(balance)) AS free_docks_needed,
+  any_value(s.dock_count) AS dock_count
+FROM b LEFT JOIN stations s ON s.station_id = b.station_id GROUP BY day, b.station_id
+"""

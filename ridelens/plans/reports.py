@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..operators import cohorts, durations, feed, quality, registry, sketches, stations
+from ..operators import cohorts, durations, feed, habits, quality, registry, sketches, stations
 from ..sources import tables
 
 SPAN_FIRST = "2025-04-01"
@@ -47,9 +47,24 @@ def subscriber_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.conversions_by_day(tables.trips(spark, tables_dir))
 
 
+def rider_growth(spark: SparkSession, tables_dir: str, first_day=SPAN_FIRST) -> DataFrame:
+    """Per week, riders new, retained, resurrected and lost."""
+    return habits.growth(tables.trips(spark, tables_dir), tables.registry_table(spark, tables_dir), first_day)
+
+
+def route_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filing day and rider, the most used route of the trailing 28 days."""
+    return habits.favourite_routes(tables.trips(spark, tables_dir))
+
+
 # -------------------------------------------------------------- stations
 
 
+def stock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and station, bikes and free docks needed at midnight."""
+    return stations.stock_needs(tables.trips(spark, tables_dir), tables.stations(spark, tables_dir))
+
+
 def unknown_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per station id missing from the station table, by role."""
     return stations.unknown_station_use(tables.trips(spark, tables_dir), tables.stations(spark, tables_dir))

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from ridelens.operators import feed
+from ridelens.plans import job_runs
 from ridelens.schemas import TRIP_FEED
 
 D = dt.date(2025, 4, 3)
@@ -79,3 +80,19 @@ def test_redelivered_files_match_a_brute_force_check(spark):
         if original != n:
             expected.add((n, original, len(files[n])))
     assert got == expected
+
+
+def test_only_single_objects_count_as_trips(spark):
+    # made-up lines that begin with a whole object but hold more than that
+    lines = ['{"user_id":"a"}{"user_id":"b"}', '{"user_id":"a"} junk}', '{"user_id":"a"}}', '{"user_id":"a"},{"user_id":"b"}', ' {"user_id":"a"} ']
+    bad = {r.line_no for r in feed.quarantine(_lines(spark, lines=lines)).collect()}
+    assert bad == {1, 2, 3, 4}
+    assert [r.user_id for r in feed.typed_trips(_lines(spark, lines=lines)).collect()] == ["a"]
+
+
+def test_a_corrected_feed_leaves_nothing_stale(spark, scratch):
+    # a made-up broken line, mended in the second delivery, and a good one that is broken there
+    for line, trips, quarantined in (('{"user_id": "a"', 0, 1), ('{"user_id": "a"}', 1, 0), ("{", 0, 1)):
+        good, bad = job_runs.ingest_feed(_lines(spark, lines=[line]), scratch, [D])
+        assert spark.read.schema("user_id string").parquet(good).count() == trips
+        assert spark.read.schema("line string").parquet(bad).count() == quarantined

@@ -64,6 +64,9 @@ CASES = [
     (reports.weekly_cohort_curve, oracle.WEEKLY_COHORT_CURVE_SQL),
     (reports.station_utilisation, oracle.STATION_UTILISATION_SQL),
     (reports.subscriber_conversions, oracle.SUBSCRIBER_CONVERSIONS_SQL),
+    (reports.rider_growth, oracle.RIDER_GROWTH_SQL),
+    (reports.route_habits, oracle.ROUTE_HABITS_SQL),
+    (reports.stock_needs, oracle.STOCK_NEEDS_SQL),
     (daily.cohort_rate_by_first_station, oracle.COHORT_RATE_BY_FIRST_STATION_SQL),
 ]
 
