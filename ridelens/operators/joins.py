@@ -11,6 +11,9 @@ else joins as usual.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,43 +24,48 @@ HOT_SHARE = 0.01
 SALT_BUCKETS = 64
 
 
-def hot_keys(big: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Non-null keys holding at least ``hot_share`` of ``big``'s rows.
+def hot_keys(big: DataFrame, key: str | list[str], hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keys without nulls holding at least ``hot_share`` of ``big``'s rows.
 
     The per-key counts combine map-side, and at most ``1 / hot_share`` keys
     can qualify, so the result is small by construction.
     """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else key
+    counts = big.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     scaled = int(round(hot_share * 1_000_000))
     return counts.where(F.col("_n") * F.lit(1_000_000) >= F.lit(scaled) * total).select(
-        key, F.lit(True).alias("_hot")
+        *keys, F.lit(True).alias("_hot")
     )
 
 
 def skew_aware_lookup(
     big: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     hot_share: float = HOT_SHARE,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """``big.join(lookup, key, how)`` for a ``lookup`` with at most one row per key.
 
-    Hot keys' rows in ``big`` get a salt from a hash of the whole row (so a
-    recomputed task assigns the same salt), and their lookup row is copied
-    once per salt. Equality on ``key`` stays plain, so a null key never
-    matches; such rows are spread over all salts too. The hot-key list holds at most ``1 / hot_share`` rows, which is
-    why broadcasting it is safe.
+    ``key`` is one column or a list of them. Hot keys' rows in ``big`` get a
+    salt from a hash of the row, and their lookup row is copied once per salt.
+    The hash leaves out fractional numbers: a recomputed average may differ in
+    its last digit, and its row must get the same salt again. Equality on
+    ``key`` stays plain, so a null key never matches; such rows are spread over
+    all salts too. The hot-key list holds at most ``1 / hot_share`` rows, which
+    is why broadcasting it is safe.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_share))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long")
+    keys = [key] if isinstance(key, str) else key
+    hot = F.broadcast(hot_keys(big, keys, hot_share))
+    row_hash = F.xxhash64(*[F.col(c) for c, kind in big.dtypes if kind not in ("float", "double")])
+    no_match = reduce(or_, [F.col(k).isNull() for k in keys])
+    salted_big = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot") | no_match, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long")
     ).drop("_hot")
     salts = F.when(
         F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
     ).otherwise(F.array(F.lit(0).cast("long")))
-    salted_lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
-    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    salted_lookup = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return salted_big.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")

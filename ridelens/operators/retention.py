@@ -98,18 +98,15 @@ def returning_users(trips_day: DataFrame, registry: DataFrame, horizon: int) ->
 def mark_returners(summary: DataFrame, returners: DataFrame, horizon: int) -> DataFrame:
     """Summary rows plus ``user_age_days = horizon`` for returners, else null.
 
-    Returners are distinct, so no row is added or dropped.
+    Returners are distinct, so no row is added or dropped. The rows of a rider
+    with very many routes are spread over several tasks.
     """
     check_horizon(horizon)
     hits = returners.select("user_id", F.lit(True).alias("_returned"))
     cols = [c for c in summary.columns if c != "user_age_days"]
-    return (
-        summary.drop("user_age_days")
-        .join(hits, "user_id", "left")
-        .select(
-            *cols,
-            F.when(F.col("_returned"), F.lit(horizon)).cast("int").alias("user_age_days"),
-        )
+    return skew_aware_lookup(summary.select(*cols), hits, "user_id").select(
+        *cols,
+        F.when(F.col("_returned"), F.lit(horizon)).cast("int").alias("user_age_days"),
     )
 
 
@@ -211,7 +208,7 @@ def retention_chain(trips: DataFrame, carried: DataFrame, cohort_day) -> DataFra
 
 
 def _attach_flags(summary: DataFrame, flags: DataFrame, keys: list[str]) -> DataFrame:
-    joined = summary.join(flags.select(*keys, *[f"hit_{n}" for n in HORIZONS]), keys, "left")
+    joined = skew_aware_lookup(summary, flags.select(*keys, *[f"hit_{n}" for n in HORIZONS]), keys)
     last = max(HORIZONS)
     extra = [k for k in keys if k != "user_id"]
     return joined.select(
