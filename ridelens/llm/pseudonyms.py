@@ -27,20 +27,23 @@ SLICE_ROWS = 256
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
 
-# One alternative per kind of value, the most specific first.
-FORMATS = re.compile(
-    r"""
-      (?P<email>(?<![\w.+-])[A-Za-z0-9_.+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![\w-]))
-    | (?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))
-    | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-    | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-    | (?P<day>(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-]))
-    | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-    | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
-    | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\d))
-    """,
-    re.VERBOSE | re.ASCII,
-)
+# What each kind of value looks like, the most specific first.
+FORMATS = {
+    "email": r"(?<![\w.+-])[A-Za-z0-9_.+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![\w-])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
+    "iban": r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
+    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "day": r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-])",
+    "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
+    "card": r"(?:(?<![\d-])|(?<=\d-))\d(?:[ -]?\d){12,18}(?![\d-])",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\d)",
+}
+KINDS = list(FORMATS)
+ALONE = {kind: re.compile(form, re.ASCII) for kind, form in FORMATS.items()}
+ANY = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items()), re.ASCII)
+
+# How card numbers are usually printed.
+CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
 
 # Every format has an at sign or two digits in a row or around a single mark.
 HINT = re.compile(r"@|[0-9][ .()/-]?[0-9]|[0-9a-fA-F]{32}", re.ASCII)
@@ -153,12 +156,13 @@ class Pseudonyms:
         area, group = divmod(number, 99)
         return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
-    def card(self, value: str, back: bool) -> str:
-        """Card numbers keep a right check digit, other long numbers a wrong one that moves alike."""
+    def card(self, value: str, back: bool) -> str | None:
+        """The check digit must be right, and is right in the pseudonym."""
         plain = re.sub("[ -]", "", value)
-        off = (int(plain[-1]) - int(luhn_digit(plain[:-1]))) % 10
-        body = self.letters(plain[:-1], f"card{off}", back)
-        return refilled(value, body + str((int(luhn_digit(body)) + off) % 10))
+        if luhn_digit(plain[:-1]) != plain[-1]:
+            return None
+        body = self.letters(plain[:-1], "card", back)
+        return refilled(value, body + luhn_digit(body))
 
     def phone(self, value: str, back: bool) -> str | None:
         """The country code stays."""
@@ -168,19 +172,54 @@ class Pseudonyms:
         return code + self.letters(value[len(code) :], "phone", back)
 
     def text(self, text: str, back: bool = False) -> tuple[str, list[dict]]:
-        """The text with its values replaced, and where each one stood in the text given."""
+        """The text with its values replaced, and where each one stood in the text given.
+
+        What is refused as one kind may be another, or hold a value further on. A pseudonym
+        that would turn something refused into a value is permuted again, so that the new
+        text is read like the old one and can be undone.
+        """
         if not HINT.search(text):
             return text, []
-        out, spans, end = [], [], 0
-        for found in FORMATS.finditer(text):
-            new = self.replace(found.lastgroup, found.group(), back)
-            if new is not None:
-                out += [text[end : found.start()], new]
-                end = found.end()
-                spans.append({"kind": found.lastgroup, "start": found.start(), "length": end - found.start()})
+        out, spans, end, at, refused = [], [], 0, 0, []
+        while found := ANY.search(text, at):
+            start = found.start()
+            at = start + 1
+            refused = [r for r in refused if r[2] > start]
+            for kind, stop in readings(text, found):
+                new = self.replace(kind, text[start:stop], back)
+                while new is not None and any(
+                    self.replace(k, (text[a:start] + new + text[stop:b])[: b - a]) is not None for k, a, b in refused
+                ):
+                    new = self.replace(kind, new, back)
+                if new is None:
+                    refused.append((kind, start, stop))
+                    continue
+                out += [text[end:start], new]
+                spans.append({"kind": kind, "start": start, "length": stop - start})
+                end, at, refused = stop, stop, []
+                break
         return "".join([*out, text[end:]]), spans
 
 
+def readings(text: str, found: re.Match) -> Iterator[tuple[str, int]]:
+    """Kind and end of each value that may start where ``found`` does, the likeliest first."""
+    start = found.start()
+    for kind in KINDS[KINDS.index(found.lastgroup) :]:
+        match = found if kind == found.lastgroup else ALONE[kind].match(text, start)
+        if match:
+            for length in lengths(kind, match.group()):
+                yield kind, start + length
+
+
+def lengths(kind: str, value: str) -> list[int]:
+    """How much of ``value`` may be one value: a card number can have other numbers behind it."""
+    if kind != "card":
+        return [len(value)]
+    ends = [m.start() for m in re.finditer("[ -]|$", value)]
+    long = [n for n in ends if sum(map(str.isdigit, value[:n])) >= 13]
+    return sorted(long, key=lambda n: (not CARD_GROUPS.fullmatch(value[:n]), -n))
+
+
 def refilled(shape: str, characters: str) -> str:
     """``characters`` with the blanks and hyphens of ``shape``."""
     left = iter(characters)
@@ -207,8 +246,8 @@ def pseudonyms(secret: bytes) -> Pseudonyms:
 def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text", spans: str | None = "spans", back: bool = False) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms of the same format; all other columns stay.
 
-    Replaced are e-mail addresses, IPv4 addresses, phone numbers, card and other long
-    numbers, account numbers, social security numbers, dates and long hexadecimal
+    Replaced are e-mail addresses, IPv4 addresses, phone numbers, card numbers,
+    account numbers, social security numbers, dates and long hexadecimal
     secrets, if they are valid for their kind. ``spans`` names an added column that
     lists kind, start and length of each in the text given (``None``: no such column).
     ``back=True`` undoes the replacement with the same secret. A null text stays null

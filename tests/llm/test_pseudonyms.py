@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -58,6 +59,35 @@ def test_card_numbers_stay_valid():
     assert luhn_digit(new[:-1]) == new[-1]
 
 
+def test_numbers_with_a_wrong_check_digit_stay():
+    # Made up: no valid card number in any of them.
+    for text in ("4111111111111112", "id 4111 1111 1111 1112.", "1234567890123456"):
+        assert Pseudonyms(SECRET).text(text) == (text, [])
+
+
+def test_a_card_has_one_pseudonym_whatever_stands_beside_it():
+    own, card = Pseudonyms(SECRET), "4111 1111 1111 1111"
+    new = own.text(card)[0]
+    for text in ("{} 12", "{} 123", "{}-12", "{} 12/27", "7 {}", "12-{}", "{0} {0}"):
+        assert own.text(text.format(card))[0] == text.format(new)
+
+
+def test_what_is_no_card_may_start_with_a_phone_number():
+    new, spans = Pseudonyms(SECRET).text("743-555-3824 1235")  # made up
+    assert [(s["kind"], s["length"]) for s in spans] == [("phone", 12)] and new.endswith(" 1235")
+
+
+def test_numbers_in_a_row_come_back():
+    own, choice = Pseudonyms(SECRET), random.Random(3)
+    for _ in range(2000):  # made-up groups of digits, some of them valid by chance
+        text = "".join(f"{choice.randrange(10**n):0{n}d}{choice.choice(' -')}" for n in choices(choice))
+        assert own.text(own.text(text)[0], back=True)[0] == text
+
+
+def choices(choice: random.Random) -> list[int]:
+    return choice.choice([[4] * 5, [4, 4, 4, 4, 3], [16, 3], [4, 6, 5, 3], [3, 4, 4, 4, 4], [2] * 9])
+
+
 def test_columns_and_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "x 10.0.0.1 " * 20_000, "c"), (None, "10.0.0.1", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
