@@ -3,13 +3,14 @@
 A run of ``RUN`` bytes is an anchor if the smallest of its inner ``INNER``-byte pieces
 stands at one of its ends. That depends on the run alone, so the same passage yields
 the same anchors wherever it stands. A fingerprint keeps the anchors with the lowest
-hashes and their places; two texts are alike as far as they share anchors that all
-moved by the same distance.
+hashes and their places; two texts are alike as far as they share anchors in the same
+order, so edits that shift what follows them cost no more than the text they change.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from functools import partial
 
 import numpy as np
@@ -68,8 +69,17 @@ def likeness_of(a: str | None, b: str | None) -> float:
         return 0.0
     one, two = read(a), read(b)
     lowest = sorted(one.keys() | two.keys())[:ANCHORS]
-    moves = [two[h] - one[h] for h in lowest if h in one and h in two]
-    return max(map(moves.count, set(moves)), default=0) / len(lowest)
+    shared = sorted((one[h], two[h]) for h in lowest if h in one and h in two)
+    return in_order([place for _, place in shared]) / len(lowest)
+
+
+def in_order(places: list[int]) -> int:
+    """Length of the longest rising selection of ``places``."""
+    ends: list[int] = []  # the lowest end of a selection of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
 
 
 @partial(F.pandas_udf, returnType=T.StringType())
@@ -80,5 +90,5 @@ def fingerprint(text: pd.Series) -> pd.Series:
 
 @partial(F.pandas_udf, returnType=T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of common anchors of two fingerprints, 0 to 1; 1 for equal ones, 0 if just one is empty."""
+    """Share of anchors that two fingerprints have in common and in order, 0 to 1; 1 for equal ones, 0 if just one is empty."""
     return pd.Series([likeness_of(x, y) for x, y in zip(a, b)], dtype=float)

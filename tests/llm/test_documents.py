@@ -120,6 +120,15 @@ def test_fingerprints_follow_shared_passages(spark):
     assert [r[0] for r in frame.select(syncmers.likeness("a", "b")).collect()] == [1.0, 1.0, 0.0, 1.0, 1.0]
 
 
+def test_scattered_edits_leave_texts_alike():
+    words = ["".join(CHOICE.choices("abcdefghijklmnop", k=CHOICE.randrange(3, 10))) for _ in range(1000)]
+    edited = [w + "xyz" if i % 50 == 25 else w for i, w in enumerate(words)]
+    prints = [syncmers.fingerprint_of(" ".join(w)) for w in (words, edited, words[500:] + words[:500])]
+    assert syncmers.likeness_of(*prints[:2]) > 0.75
+    assert 0.3 < syncmers.likeness_of(prints[0], prints[2]) < 0.75
+    assert [syncmers.in_order(p) for p in ([], [3, 1, 2, 5, 4], [3, 2, 1])] == [0, 3, 1]
+
+
 def test_anchors_are_the_runs_with_an_extreme_piece():
     text = "".join(CHOICE.choices("abcde", k=400))
     places = set()
