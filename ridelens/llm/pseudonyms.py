@@ -45,6 +45,18 @@ ANY = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items(
 # How card numbers are usually printed.
 CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
 
+# Length of account numbers by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 # Every format has an at sign or two digits in a row or around a single mark.
 HINT = re.compile(r"@|[0-9][ .()/-]?[0-9]|[0-9a-fA-F]{32}", re.ASCII)
 
@@ -136,6 +148,9 @@ class Pseudonyms:
         return str(ipaddress.IPv4Address(self.permutation.swap(number, 1 << 32, "address", back)))
 
     def day(self, value: str, back: bool) -> str | None:
+        """Day-first unless that is no date. Month-first dates, whose day is above 12, stay among themselves."""
+        if value[4] != "-" and int(value[3:5]) > 12:
+            return self.month_first_day(value, back)
         form = "%Y-%m-%d" if value[4] == "-" else "%d" + value[2] + "%m" + value[5] + "%Y"
         order = [value[:4], value[5:7], value[8:]] if value[4] == "-" else [value[6:], value[3:5], value[:2]]
         try:
@@ -146,6 +161,19 @@ class Pseudonyms:
             return None
         return (FIRST_DAY + timedelta(self.permutation.swap(number, DAYS, "day", back))).strftime(form)
 
+    def month_first_day(self, value: str, back: bool) -> str | None:
+        try:
+            number = (date(int(value[6:]), int(value[:2]), int(value[3:5])) - FIRST_DAY).days
+        except ValueError:
+            return None
+        if not 0 <= number < DAYS:
+            return None
+        while True:
+            number = self.permutation.swap(number, DAYS, "month first", back)
+            new = FIRST_DAY + timedelta(number)
+            if new.day > 12:
+                return new.strftime("%m" + value[2] + "%d" + value[5] + "%Y")
+
     def ssn(self, value: str, back: bool) -> str | None:
         """Areas 000, 666 and 900-999, group 00 and serial 0000 are never issued."""
         area, group, serial = map(int, value.split("-"))
@@ -212,7 +240,10 @@ def readings(text: str, found: re.Match) -> Iterator[tuple[str, int]]:
 
 
 def lengths(kind: str, value: str) -> list[int]:
-    """How much of ``value`` may be one value: a card number can have other numbers behind it."""
+    """How much of ``value`` may be one value: numbers of cards and accounts can have others, or words, behind them."""
+    if kind == "iban" and value[:2] in IBAN_LENGTHS:
+        ends = [m.end() for m in re.finditer("[^ ]", value)][IBAN_LENGTHS[value[:2]] - 1 :]
+        return [n for n in ends[:1] if not value[n : n + 1].isalnum()]
     if kind != "card":
         return [len(value)]
     ends = [m.start() for m in re.finditer("[ -]|$", value)]

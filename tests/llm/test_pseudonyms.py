@@ -72,6 +72,27 @@ def test_a_card_has_one_pseudonym_whatever_stands_beside_it():
         assert own.text(text.format(card))[0] == text.format(new)
 
 
+# Made-up or published sample account numbers.
+@pytest.mark.parametrize(
+    "iban",
+    ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000", "NO93 8601 1117 947"],
+)
+@pytest.mark.parametrize("behind", [" BIC GIBAATWW", " BANK OF 12", " 2024", "", ", BIC"])
+def test_account_numbers_end_where_their_country_says(iban, behind):
+    own = Pseudonyms(SECRET)
+    new, spans = own.text(iban + behind)
+    assert spans == [{"kind": "iban", "start": 0, "length": len(iban)}]
+    assert new == own.text(iban)[0] + behind and own.text(new, back=True)[0] == iban + behind
+
+
+def test_month_first_dates_are_replaced():
+    own = Pseudonyms(SECRET)
+    for text in ("03/25/1984", "12.31.1999", "02/29/2024", "25/03/1984"):
+        new, spans = own.text(text)
+        assert [s["kind"] for s in spans] == ["day"] and new != text and own.text(new, back=True)[0] == text
+    assert own.text("02/30/2024 13/13/2024") == ("02/30/2024 13/13/2024", [])
+
+
 def test_what_is_no_card_may_start_with_a_phone_number():
     new, spans = Pseudonyms(SECRET).text("743-555-3824 1235")  # made up
     assert [(s["kind"], s["length"]) for s in spans] == [("phone", 12)] and new.endswith(" 1235")
