@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,23 @@ def test_licences_are_found_whole_despite_spelling(spark):
     assert all(re.search(licenses.NEEDED, text.lower()) for _, text in licenses.KNOWN)
 
 
+def test_full_licence_texts_are_found_inside_longer_documents(spark):
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in files("ridelens.llm").joinpath("license_texts").iterdir()}
+    texts = {name: f"# Notes\n\nHow to build.\n\n{text}\n\nThanks!" for name, text in full.items()}
+    texts["MIT"] = f"# Notes\n\nHow to build.\n\nMIT License\n\nCopyright 2020 Someone\n\n{licenses.MIT}\n\nThanks!"
+    bullets = full["BSD-3-Clause"].replace("\n\n", "\n").replace("\n1.", "\n  *").replace("\n2.", "\n  *").replace("\n3.", "\n  *")
+    docs = [*texts.items(), ("bullets", bullets.replace("\nTHIS", "\n\nTHIS")), ("cut", full["BSD-2-Clause"][:-300])]
+    got = {(r.doc_id, r.license, r.n_places) for r in licenses.scan(spark.createDataFrame(docs, "doc_id string, text string")).collect()}
+    assert {*texts} >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
+    assert got == {(name, name, 1) for name in texts} | {("bullets", "BSD-3-Clause", 1)}
+
+
+def test_licences_can_be_given(spark):
+    own = spark.createDataFrame([("Own", "Do as you like.\n\nBut be kind."), ("Short", "Do as you like.")], "license string, text string")
+    docs = spark.createDataFrame([(1, "a\n\nDo as you like!\n\nb\n\nBut be kind"), (2, "x\ndo as you like"), (3, "But be kind.")], "doc_id long, text string")
+    assert {tuple(r) for r in licenses.scan(docs, known=own).collect()} == {(1, "Own", 1), (2, "Short", 1)}
+
+
 def test_trees_learn_what_needs_two_columns():
     rows = np.random.default_rng(1).random((3000, 4))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 2] > 0.3)).astype(float)
