@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import stored
-from .samples import sampled
+from .samples import limit, place
 
-# Texts with a declared language that the trigram model is fitted on, about.
-TRAINING_ROWS = 5_000
+# Texts of each declared language that the trigram model is fitted on, about.
+TEXTS_PER_LANGUAGE = 5_000
 
 # A text counts as at most this many independent trigrams, as neighbours repeat each other.
 FULL_WEIGHT = 60
@@ -69,13 +69,17 @@ class Profile:
 
 
 def fit(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> Profile:
-    """Trigram counts by declared language over about ``TRAINING_ROWS`` texts, chosen by a hash of the key.
+    """Trigram counts of every declared language over about ``TEXTS_PER_LANGUAGE`` of its texts, chosen by a hash of the key.
 
-    Texts are counted where they lie; only the sums per language and slot reach the driver.
+    A rare language is known by all its texts, however large the table. Texts are counted
+    where they lie; only the sums per language and slot reach the driver.
     """
-    rows = texts.where(texts[language].isNotNull()).count()
-    known = texts.select(texts[key].alias("id"), texts[text].alias("text"), F.lower(texts[language]).alias("language"))
-    sample = known.where(F.col("text").isNotNull() & F.col("language").isNotNull() & sampled(F.col("id"), rows, TRAINING_ROWS))
+    known = texts.select(
+        texts[key].alias("id"), texts[text].alias("text"), F.lower(texts[language]).alias("language")
+    ).dropna()
+    limits = [(name, limit(rows, TEXTS_PER_LANGUAGE)) for name, rows in known.groupBy("language").count().collect()]
+    limited = texts.sparkSession.createDataFrame(limits, "language string, below long")
+    sample = known.join(F.broadcast(limited), "language").where(place(F.col("id")) < F.col("below"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

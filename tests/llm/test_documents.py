@@ -98,6 +98,14 @@ def test_samples_are_bounded_and_whole_when_small(spark):
     assert languages.fit(none).languages == []
 
 
+def test_rare_languages_are_known_in_large_tables(spark):
+    ids = spark.range(20_000).toDF("doc_id")
+    rare = [r.doc_id for r in ids.where(~sampled(F.col("doc_id"), 20_000, 5_000)).limit(3).collect()]
+    is_rare = F.col("doc_id").isin(rare)
+    docs = ids.select("doc_id", F.when(is_rare, "voda je v rieke").otherwise("the water").alias("text"), F.when(is_rare, "SK").otherwise("en").alias("lang"))
+    assert languages.fit(docs).languages == ["en", "sk"]
+
+
 def test_languages_join_text_with_hints(spark, profile):
     rows = [
         (1, "der und nicht mit eine", "fr", "a.example.com"),  # text outweighs a wrong declaration
