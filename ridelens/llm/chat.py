@@ -56,6 +56,7 @@ def ordered(messages: DataFrame) -> DataFrame:
     """Adds ``place`` and ``depth``: sorted by them, each message follows the one it ``follows``.
 
     Pointers are doubled each round, so a chain of n messages takes log2(n) joins.
+    Messages that have reached the start of their chain are not joined again.
     Messages that depend on themselves keep their own turn.
     """
     spark = messages.sparkSession
@@ -74,12 +75,15 @@ def ordered(messages: DataFrame) -> DataFrame:
         ahead = links.toDF("next", "after", "place_ahead", "depth_ahead")
         links = stored(
             spark,
-            links.join(ahead, "next", "left").select(
+            links.where("next is not null")
+            .join(ahead, "next", "left")
+            .select(
                 "message_id",
                 F.col("after").alias("next"),
                 F.greatest("place", "place_ahead").alias("place"),
                 (F.col("depth") + F.coalesce("depth_ahead", F.lit(0))).alias("depth"),
-            ),
+            )
+            .unionByName(links.where("next is null")),
             "order",
         )
         rounds -= 1
