@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, languages, licenses, minhash, packing, pseudonyms, quality, vectors
+from . import bpe, filter_audit, infill, languages, licenses, minhash, packing, pseudonyms, quality, toxicity, vectors
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,26 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     profile = languages.fit(read(spark, tables_dir, "documents"))
     return languages.identify(pages, profile, key="page_id", declared=F.col("markup"), host=F.col("host"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, with the fifth of them marked whose labels were not learned from."""
+    judged = toxicity.scored(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+    return judged.select(
+        "doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in each language, in every order of the filters."""
+    return filter_audit.audit(filter_audit.failures(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their middle moved to the end, and digests of the texts rebuilt from that."""
+    moved = infill.fill_in_middle(read(spark, tables_dir, "documents"))
+    digests = [
+        F.sha2(text.cast("binary"), 256).alias(name)
+        for name, text in (("output_sha256", F.col("output")), ("restored_sha256", infill.restored(F.col("output"), F.col("form"))))
+    ]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
