@@ -27,8 +27,12 @@ from .samples import sampled
 # Labelled documents that serve as examples, about.
 EXAMPLES = 20_000
 
-# Most terms that mark toxic texts, and how sure each must be (chi-squared with one degree of freedom).
-TERMS, SURE = 4096, 20.0
+# Most terms that mark toxic texts, and how sure each must be: so high a chi-squared value
+# (one degree of freedom) is a matter of chance for less than one in ten million terms.
+TERMS, SURE = 4096, 30.0
+
+# How much the length of a text weighs against its marking terms.
+LENGTH = 1.5
 
 # Letters of the word beginnings that count as terms besides whole words.
 BEGINNINGS = (4, 5, 6)
@@ -179,7 +183,7 @@ class Examples:
 
     def weights(self, words: int, terms: list[int], often: list[int]) -> np.ndarray:
         """Weights of a text's terms, and of its length, with a norm of one."""
-        found = np.append((1 + np.log(often)) * self.rarity[terms], np.log1p(words))
+        found = np.append((1 + np.log(often)) * self.rarity[terms], LENGTH * np.log1p(words))
         return found / np.sqrt(found @ found)
 
     def nearest(self, words: int, terms: list[int], often: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +238,7 @@ def scored(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "d
     found = stored(spark, marks(docs, terms, text, key), "marks")
     whole = found.count()
     holding = dict(found.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    rarity = np.log((whole + 1) / (np.array([holding.get(i, 0) for i in range(len(terms))], float) + 1)) + 1
+    rarity = np.log((whole + 1) / (np.array([holding.get(i, 0) for i in range(len(terms))], float) + 1))
     rows = [tuple(r) for r in found.join(chosen, "id").select("id", "words", "terms", "often", "toxic").collect()]
     examples = Examples(rows, rarity)
 
