@@ -15,10 +15,12 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,19 @@ from pyspark.sql import types as T
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Distinct chunks of text whose ids one Python worker remembers (about 60 MB at most).
-CACHED_CHUNKS = 250_000
-CACHED_CHUNK_CHARS = 64
+# Words whose ids one Python worker remembers (about 80 MB at most), and the longest of them.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_CHARS = 64
 
-# Bytes of the words that are merged side by side; longer ones are streamed.
-SHORT_WORD = 32
+# Characters of a text that are split into words at once.
+TEXT_BLOCK = 1 << 18
+
+# The splitting pattern of ``WORD_VOCABULARY``, and the same for lower-case ASCII texts in Python's faster module.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ASCII_WORDS = re.compile(r"[a-z]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\sa-z0-9]+", re.ASCII)
+
+# Symbols that the transducer takes in at once, at least.
+WINDOW = 64
 
 # A merge is its rank above the id of the token that it makes.
 TOKEN = (1 << 32) - 1
@@ -72,6 +81,7 @@ class Transducer:
             steps != ["NFC", "Replace", "Lowercase"]
             or [s["type"] for s in splitter] != ["Split", "ByteLevel"]
             or spec["decoder"] is not None
+            or splitter[0]["pattern"].get("Regex") != WORD_PATTERN
             or not spec["model"]["end_of_word_suffix"]
         ):
             raise ValueError(f"{path} is not a lower-casing vocabulary with word endings")
@@ -80,8 +90,8 @@ class Transducer:
         self.inner = [vocab[c] for c in alphabet]
         self.final = [vocab[c + ending] for c in alphabet]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.words = regex.compile(splitter[0]["pattern"]["Regex"])
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.words = regex.compile(WORD_PATTERN)
+        self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.width = {i: 1 for i in (*self.inner, *self.final)}
@@ -92,10 +102,6 @@ class Transducer:
                 raise ValueError(f"merge {rank} of {path} uses a token that is made later")
             self.width.setdefault(made, self.width[a] + self.width[b])
             self.merges[a, b] = rank << 32 | made
-        pairs = sorted(self.merges)
-        self.pairs = np.array([a << 32 | b for a, b in pairs] + [NO_MERGE])
-        self.made = np.array([self.merges[pair] for pair in pairs] + [NO_MERGE])
-        self.inner_ids, self.final_ids = np.array(self.inner), np.array(self.final)
         self.lookahead = sufficient_lookahead(spec["model"]["merges"])
 
         self.token_bytes = [names.get(i, "").encode() for i in range(max(names) + 1)]
@@ -123,7 +129,7 @@ class Transducer:
 
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
         """Tokens of one word, each given as soon as no later symbol can change it."""
-        source, step = iter(symbols), max(64, self.lookahead)
+        source, step = iter(symbols), max(WINDOW, self.lookahead)
         pending = list(islice(source, step + self.lookahead))
         while more := list(islice(source, step)):
             settled, used = len(pending) - self.lookahead, 0
@@ -137,63 +143,27 @@ class Transducer:
 
     def split(self, text: str) -> list[str]:
         """The words and written-out special tokens of ``text``; each is encoded on its own."""
-        out: list[str] = []
-        for part in self.marks.split(text):
-            if part in self.special:
-                out.append(part)
-                continue
-            # Lower-casing is per character: no special form for a final sigma.
-            plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            out += self.words.findall(plain.lower())
-        return out
+        if not any(mark in text for mark in self.special):
+            return self.plain_words(text)
+        parts = self.marks.split(text)
+        return [w for part in parts for w in ([part] if part in self.special else self.plain_words(part))]
+
+    def plain_words(self, text: str) -> list[str]:
+        if text.isascii():
+            return ASCII_WORDS.findall(text.lower())
+        # Lower-casing is per character: no special form for a final sigma.
+        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def word(self, word: str) -> bytes:
         """Packed ids of one word of any length."""
         if word in self.special:
-            return np.array([self.special[word]], "<u4").tobytes()
+            return struct.pack("<I", self.special[word])
         raw = word.encode()
-        letters = chain((self.inner[b] for b in memoryview(raw)[:-1]), [self.final[raw[-1]]])
-        return np.fromiter(self.stream(letters), "<u4").tobytes()
-
-    def short_words(self, words: list[str]) -> dict[str, bytes]:
-        """Packed ids of many words of at most ``SHORT_WORD`` bytes, merged side by side.
-
-        Each round joins the best pair of every word that still has one. Joined
-        symbols leave gaps, which ``before`` and ``after`` skip.
-        """
-        raw = [w.encode() for w in words]
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        rows, wide = np.arange(len(raw)), int(sizes.max(initial=1))
-        text = np.frombuffer(b"".join(r.ljust(wide, b"\0") for r in raw), np.uint8).reshape(-1, wide)
-        symbols = np.full((len(raw), wide + 2), -1, np.int64)
-        symbols[:, 1:-1] = np.where(np.arange(wide) < sizes[:, None], self.inner_ids[text], -1)
-        symbols[rows, sizes] = self.final_ids[text[rows, sizes - 1]]
-        after = np.tile(np.arange(1, wide + 3), (len(raw), 1))
-        before = after - 2
-        ranks = np.full(symbols.shape, NO_MERGE)
-        ranks[:, 1:-1] = self.ranks(symbols[:, 1:-1], symbols[:, 2:])
-        while len(rows):
-            at = ranks[rows].argmin(axis=1)
-            best = ranks[rows, at]
-            open_ = best != NO_MERGE
-            rows, at, best = rows[open_], at[open_], best[open_]
-            gone = after[rows, at]
-            following, previous = after[rows, gone], before[rows, at]
-            symbols[rows, at], symbols[rows, gone] = best & TOKEN, -1
-            after[rows, at], before[rows, following] = following, at
-            ranks[rows, gone] = NO_MERGE
-            ranks[rows, at] = self.ranks(symbols[rows, at], symbols[rows, following])
-            ranks[rows, previous] = self.ranks(symbols[rows, previous], symbols[rows, at])
-        kept = symbols >= 0
-        packed = symbols[kept].astype("<u4").tobytes()
-        ends = (4 * kept.sum(axis=1)).cumsum().tolist()
-        return {w: packed[a:b] for w, a, b in zip(words, [0, *ends], ends)}
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The merge of each pair, or ``NO_MERGE``."""
-        pairs = left << 32 | right
-        at = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[at] == pairs, self.made[at], NO_MERGE)
+        letters = [self.inner[b] for b in raw]
+        letters[-1] = self.final[raw[-1]]
+        # A word within the window ends before the window moves, so it is merged once.
+        ids = self.merge(letters) if len(letters) <= WINDOW else list(self.stream(letters))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decoder(self, readable: bool = False) -> TextDecoder:
         """Tokens as written in the vocabulary with blanks between, or the text they stand for."""
@@ -242,35 +212,44 @@ class TextDecoder:
         return rest
 
 
+class Words(dict):
+    """Packed ids by word; the transducer works them out when a word is first asked for."""
+
+    def __init__(self, transducer: Transducer, known: Iterable[tuple[str, bytes]] = ()):
+        super().__init__(known)
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.transducer.word(word)
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
+
+
+def blocks(text: str) -> Iterator[str]:
+    """``text`` in pieces of about ``TEXT_BLOCK`` characters, cut at blanks, which no token crosses."""
+    start = 0
+    while len(text) - start > TEXT_BLOCK:
+        end = min((at for at in (text.find(blank, start + TEXT_BLOCK) for blank in " \n") if at >= 0), default=len(text))
+        yield text[start:end]
+        start = end
+    yield text[start:] if start else text
+
+
 class TextEncoder:
-    """Encodes texts with a bounded memory of the chunks and words met before."""
+    """Encodes texts with a bounded memory of the words met before."""
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Words(transducer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of whole texts. No token crosses white space, so chunks between blanks stand alone."""
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks, self.words = {}, {}
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.chunks.get, chunks)) for chunks in split]
-        new = {c for chunks, ids in zip(split, found) for c, known in zip(chunks, ids) if known is None}
-        parts = {chunk: self.transducer.split(chunk) for chunk in new}
-        unknown = set().union(*parts.values()).difference(self.words)
-        short = [w for w in unknown if len(w) <= SHORT_WORD // 4 or len(w.encode()) <= SHORT_WORD]
-        self.words |= self.transducer.short_words([w for w in short if w not in self.transducer.special])
-        long = [w for w in unknown if w not in self.words]
-        self.words |= {w: self.transducer.word(w) for w in long}
-        made = {c: b"".join([self.words[w] for w in words]) for c, words in parts.items()}
-        for word in long:
-            del self.words[word]
-        self.chunks |= {c: ids for c, ids in made.items() if len(c) <= CACHED_CHUNK_CHARS}
-        return [
-            b"".join([made[c] if ids is None else ids for c, ids in zip(chunks, all_ids)])
-            for chunks, all_ids in zip(split, found)
-        ]
+        """Packed ids of whole texts, each read block by block."""
+        if len(self.words) > REMEMBERED_WORDS:
+            # Frequent words come early, so the older half is worth more.
+            self.words = Words(self.transducer, islice(self.words.items(), REMEMBERED_WORDS // 2))
+        ids, split = self.words.__getitem__, self.transducer.split
+        return [b"".join([b"".join(map(ids, split(block))) for block in blocks(text or "")]) for text in texts]
 
 
 @lru_cache(maxsize=2)
