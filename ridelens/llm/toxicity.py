@@ -43,8 +43,8 @@ NEAREST, SHARPNESS = 15, 4
 # Score from which a text counts as toxic.
 TOXIC = 0.5
 
-BLOCK = 64
-BLOCKS_AT_ONCE = 8
+# Examples in a block, and how many of the likeliest blocks are searched before others are ruled out.
+BLOCK, FIRST_BLOCKS = 64, 4
 ROUNDING = 1e-9
 
 SLICE_ROWS = 256
@@ -151,6 +151,15 @@ def marks(docs: DataFrame, terms: list[str], text: str, key: str) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
+def nearest_of(places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``NEAREST`` of some examples, the nearest first; ties go to the lower place."""
+    if len(places) > NEAREST:
+        near = cosines >= np.partition(cosines, -NEAREST)[-NEAREST] - ROUNDING
+        places, cosines = places[near], cosines[near]
+    best = np.lexsort((places, -cosines.round(9)))[:NEAREST]
+    return places[best], cosines[best]
+
+
 class Examples:
     """Block-max inverted index over labelled examples.
 
@@ -162,8 +171,8 @@ class Examples:
     def __init__(self, rows: list[tuple], rarity: np.ndarray):
         self.rarity = rarity
         known = [(self.weights(words, terms, often), terms, name, toxic) for name, words, terms, often, toxic in rows if terms]
-        # Examples that share their heaviest terms lie in the same block, which keeps its bounds tight.
-        known.sort(key=lambda e: ([e[1][i] for i in np.argsort(-e[0][:-1], kind="stable")[:3]], e[2]))
+        # Examples with the same heaviest term and a like share of other words lie in one block, which keeps its bounds tight.
+        known.sort(key=lambda e: (e[1][int(e[0][:-1].argmax())], e[0][-1], e[2]))
         self.names = [name for _, _, name, _ in known]
         self.toxic = np.array([toxic for *_, toxic in known], float)
         plain = [toxic for _, _, terms, _, toxic in rows if not terms]
@@ -191,21 +200,26 @@ class Examples:
         weights, rows = self.weights(words, terms, often), np.append(terms, len(self.rarity)).astype(np.int64)
         bounds = weights @ self.highest[rows]
         order = np.argsort(-bounds, kind="stable")
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, self.blocks, BLOCKS_AT_ONCE):
-            some = order[at : at + BLOCKS_AT_ONCE]
-            if len(places) == NEAREST and bounds[some[0]] < cosines[-1] - ROUNDING:
-                break
-            lists = (rows[:, None] * self.blocks + some).ravel()
-            sizes = self.begin[lists + 1] - self.begin[lists]
-            posting = np.repeat(self.begin[lists] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
-            new, slot = np.unique(self.place[posting], return_inverse=True)
-            found = np.bincount(slot, self.weight[posting] * np.repeat(np.repeat(weights, len(some)), sizes), len(new))
-            places, cosines = np.append(places, new), np.append(cosines, found)
-            best = np.lexsort((places, -cosines.round(12)))[:NEAREST]
-            places, cosines = places[best], cosines[best]
+        places, cosines = self.best(weights, rows, order[:FIRST_BLOCKS])
+        rest = order[FIRST_BLOCKS:]
+        if len(places) == NEAREST:
+            rest = rest[bounds[rest] >= cosines[-1] - ROUNDING]
+        if len(rest):
+            more, other = self.best(weights, rows, rest)
+            places, cosines = nearest_of(np.append(places, more), np.append(cosines, other))
         return places, cosines
 
+    def best(self, weights: np.ndarray, rows: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of some blocks, from the postings of the terms in ``rows``."""
+        lists = (rows[:, None] * self.blocks + blocks).ravel()
+        sizes = self.begin[lists + 1] - self.begin[lists]
+        posting = np.repeat(self.begin[lists] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+        slot = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(rows)), sizes) + self.place[posting] % BLOCK
+        cosines = np.bincount(slot, self.weight[posting] * np.repeat(np.repeat(weights, len(blocks)), sizes), len(blocks) * BLOCK)
+        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        held = places < len(self.names)
+        return nearest_of(places[held], cosines[held])
+
     def judge(self, words: int, terms: list[int], often: list[int]) -> tuple[float, list[dict]]:
         """Share of toxic ones among the nearest examples, and these examples as evidence."""
         if not terms or not self.blocks:
