@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 ROUNDS = 8
 
+# Characters that are permuted as one number: few enough for one hash to cover half of them.
+BLOCK = 64
+
 SLICE_ROWS = 256
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -104,22 +107,33 @@ class Pseudonyms:
         self.permutation = Permutation(secret)
 
     def letters(self, text: str, tweak: str, back: bool = False, hexadecimal: bool = False) -> str:
-        """Permute all letters and digits of ``text`` together, each within its own kind."""
+        """Permute the letters and digits of ``text``, each within its own kind.
+
+        Up to ``BLOCK`` of them are permuted together. Every further block also depends on
+        the pseudonyms before it, so the time grows in proportion to the length.
+        """
         kinds = (DIGITS + "abcdef", DIGITS + "ABCDEF") if hexadecimal else (DIGITS, LOWER, UPPER)
         if hexadecimal and text.upper() == text:
             kinds = kinds[::-1]
         places = [(i, kind) for i, c in enumerate(text) for kind in kinds[: 1 if hexadecimal else 3] if c in kind]
+        out, chain = list(text), ""
+        for at in range(0, len(places), BLOCK):
+            block = places[at : at + BLOCK]
+            old = "".join([out[i] for i, _ in block])
+            self.permute(out, block, tweak + chain, back)
+            new = "".join([out[i] for i, _ in block])
+            chain = ":" + hashlib.blake2b(f"{chain}:{old if back else new}".encode(), digest_size=16).hexdigest()
+        return "".join(out)
+
+    def permute(self, out: list[str], places: list[tuple[int, str]], tweak: str, back: bool) -> None:
+        """Replace the characters at ``places`` together, as one number."""
         value, size = 0, 1
         for i, kind in places:
-            value, size = value * len(kind) + kind.index(text[i]), size * len(kind)
-        if size == 1:
-            return text
+            value, size = value * len(kind) + kind.index(out[i]), size * len(kind)
         value = self.permutation.swap(value, size, f"{tweak}:{size}", back)
-        out = list(text)
         for i, kind in reversed(places):
             value, at = divmod(value, len(kind))
             out[i] = kind[at]
-        return "".join(out)
 
     def replace(self, kind: str, value: str, back: bool = False) -> str | None:
         """The pseudonym of a value, or ``None`` where it only looks like one of its kind."""

@@ -117,3 +117,21 @@ def test_columns_and_odd_rows(spark):
     assert [len(r.spans) for r in got] == [0, 0, 20_000, 1]
     assert got[0].text is None and got[1].text == "" and got[3].text in got[2].text
     assert pseudonymise(docs.limit(0), SECRET, spans=None).columns == docs.columns
+
+
+# Made-up secrets and a made-up address.
+@pytest.mark.parametrize("size", [33, 64, 65, 300, 5_000, 1_000_000])
+def test_secrets_of_any_length_are_replaced_as_a_whole(size):
+    own, choice = Pseudonyms(SECRET), random.Random(size)
+    text = "".join(choice.choices("0123456789abcdef", k=size))
+    new, spans = own.text(f"key {text}.")
+    assert [s["length"] for s in spans] == [size] and own.text(new, back=True)[0] == f"key {text}."
+    same = "".join("=" if a == b else " " for a, b in zip(text, new[4:]))
+    assert max(map(len, same.split()), default=0) < 12 and same.count("=") < size / 16 + 5 * size**0.5
+
+
+def test_long_mail_names_are_replaced():
+    own = Pseudonyms(SECRET)
+    text = f"to {'very.long-name' * 400}@example.org today"
+    new, spans = own.text(text)
+    assert spans[0]["kind"] == "email" and "long" not in new and own.text(new, back=True)[0] == text
