@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, calendar_age, check_horizon, shift
 from ..schemas import HORIZONS, RETENTION, RETENTION_COLUMNS, SUMMARY, conform
 from .durations import average_duration, average_duration_by_day
-from .joins import skew_aware_lookup
+from .joins import skew_aware_lookup, small_lookup
 from .registry import first_seen
 
 FLAG = {n: f"retention_{n}" for n in HORIZONS}
@@ -104,7 +104,7 @@ def mark_returners(summary: DataFrame, returners: DataFrame, horizon: int) -> Da
     check_horizon(horizon)
     hits = returners.select("user_id", F.lit(True).alias("_returned"))
     cols = [c for c in summary.columns if c != "user_age_days"]
-    return skew_aware_lookup(summary.select(*cols), hits, "user_id").select(
+    return small_lookup(summary.select(*cols), hits, "user_id").select(
         *cols,
         F.when(F.col("_returned"), F.lit(horizon)).cast("int").alias("user_age_days"),
     )
@@ -208,7 +208,9 @@ def retention_chain(trips: DataFrame, carried: DataFrame, cohort_day) -> DataFra
 
 
 def _attach_flags(summary: DataFrame, flags: DataFrame, keys: list[str]) -> DataFrame:
-    joined = skew_aware_lookup(summary, flags.select(*keys, *[f"hit_{n}" for n in HORIZONS]), keys)
+    # only riders who came back are looked up: few beside the summary's rows
+    hits = [f"hit_{n}" for n in HORIZONS]
+    joined = small_lookup(summary, flags.where(F.greatest(*hits) == 1).select(*keys, *hits), keys)
     last = max(HORIZONS)
     extra = [k for k in keys if k != "user_id"]
     return joined.select(

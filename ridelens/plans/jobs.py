@@ -16,6 +16,7 @@ also cuts lineage between days.
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -226,18 +227,23 @@ def check_snapshot_step(spark: SparkSession, wh: Warehouse, day) -> None:
     and no time may be later than the previous one or than the rider's
     earliest trip of the day. This checks one fold in O(snapshot) work.
     """
-    written = read_snapshot(spark, wh, day).withColumnRenamed("first_timestamp", "written")
-    prev = shift(day, -1)
     inputs = registry.sightings(read_trips_day(spark, wh, day))
+    prev = shift(day, -1)
     if prev in partitions.stored_days(spark, wh.registry):
         inputs = inputs.unionByName(read_snapshot(spark, wh, prev))
-    expected = inputs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("first_timestamp").alias("expected")
-    )
-    bad = expected.join(written.withColumn("present", F.lit(True)), "user_id", "left").where(
-        F.col("present").isNull()
-        | F.col("written").isNull() & F.col("expected").isNotNull()
-        | (F.col("written") > F.col("expected"))
+    written = read_snapshot(spark, wh, day).withColumn("written", F.lit(True))
+    stored, expected = (F.min(F.when(c, F.col("first_timestamp"))) for c in (F.col("written"), F.col("written").isNull()))
+    # one pass over both: what is stored and what should be meet in one aggregation per rider
+    bad = (
+        inputs.unionByName(written, allowMissingColumns=True)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("written").alias("present"), stored.alias("stored"), expected.alias("expected"))
+        .where(
+            F.col("present").isNull()
+            | F.col("stored").isNull() & F.col("expected").isNotNull()
+            | (F.col("stored") > F.col("expected"))
+        )
     )
     if not bad.isEmpty():
         raise RegistryViolation(f"registry snapshot {day_label(day)} under {wh.registry} is inconsistent")
@@ -285,29 +291,39 @@ def run_day(
     first_cohort=None,
     validate: bool = True,
 ) -> DataFrame:
-    """Run the summary, registry and three retention stages of ``day`` in order.
+    """Run the summary, the registry and then the three retention stages of ``day``.
 
     Returns one row per written partition: ``output``, ``partition_date``
     and ``row_count``. Retention stages whose cohort day falls before
     ``first_cohort`` are skipped.
     """
+    report = run_day_state(spark, wh, day, validate) + run_day_returns(spark, wh, day, first_cohort)
+    return spark.createDataFrame(report, REPORT)
+
+
+def run_day_state(spark: SparkSession, wh: Warehouse, day, validate: bool = True) -> list[tuple]:
+    """Run the summary and the registry of ``day`` side by side; returns a report row for each."""
     d = as_date(day)
-    report = []
-    report.append(("summary", d, run_summary(spark, wh, d)))
-    report.append(("registry", d, run_registry(spark, wh, d, validate=validate)))
+    with ThreadPoolExecutor(1) as pool:
+        summary = pool.submit(run_summary, spark, wh, d)
+        registered = run_registry(spark, wh, d, validate=validate)
+        return [("summary", d, summary.result()), ("registry", d, registered)]
+
+
+def run_day_returns(spark: SparkSession, wh: Warehouse, day, first_cohort=None) -> list[tuple]:
+    """Run the retention stages of ``day``, which belong to different cohorts, side by side."""
+    d = as_date(day)
+    horizons = [n for n in HORIZONS if first_cohort is None or shift(d, -n) >= as_date(first_cohort)]
     # the day's riders are joined with snapshot D once for all three stages;
     # a lost cached block is recomputed from the stored files
     ages = retention.rider_ages(read_trips_day(spark, wh, d), read_snapshot(spark, wh, d))
     ages = ages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for n in HORIZONS:
-            if first_cohort is not None and shift(d, -n) < as_date(first_cohort):
-                continue
-            cohort, rows = run_retention(spark, wh, d, n, ages=ages)
-            report.append((f"retention_{n}", cohort, rows))
+        with ThreadPoolExecutor(len(HORIZONS)) as pool:
+            stages = list(pool.map(lambda n: run_retention(spark, wh, d, n, ages=ages), horizons))
     finally:
         ages.unpersist()
-    return spark.createDataFrame(report, REPORT)
+    return [(f"retention_{n}", cohort, rows) for n, (cohort, rows) in zip(horizons, stages)]
 
 
 # --------------------------------------------------------------- ranges
@@ -346,13 +362,25 @@ def run_range(
     if carried is not None and base not in partitions.stored_days(spark, wh.registry):
         seed_registry(spark, wh, carried, base)
     done = set(completed_days(spark, wh))
-    for d in date_range(a, b):
-        if d in done:
-            continue
-        run_day(spark, wh, d, first_cohort=a, validate=validate)
+
+    def complete(d) -> None:
+        run_day_returns(spark, wh, d, first_cohort=a)
         files.write_marker(spark, _progress_path(wh, d), day_label(d))
-        if stop_after is not None and d >= as_date(stop_after):
-            break
+
+    # a day's retention needs nothing from the next day, whose registry is folded meanwhile
+    with ThreadPoolExecutor(1) as pool:
+        completing = None
+        for d in date_range(a, b):
+            if d in done:
+                continue
+            run_day_state(spark, wh, d, validate)
+            if completing:
+                completing.result()
+            completing = pool.submit(complete, d)
+            if stop_after is not None and d >= as_date(stop_after):
+                break
+        if completing:
+            completing.result()
     return range_report(spark, wh, a, b)
 
 
