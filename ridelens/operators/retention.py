@@ -292,6 +292,24 @@ def retention_backfill(trips: DataFrame, carried: DataFrame, first_cohort, last_
     return out.select(*RETENTION_COLUMNS, "start_date")
 
 
+def stage_rows(summaries: DataFrame, flags: DataFrame, horizon: int) -> DataFrame:
+    """Retention stage ``horizon`` of many cohort days: ``RETENTION`` columns and ``start_date``.
+
+    ``summaries`` are summary rows with their day, ``flags`` those of ``backfill_flags``.
+    Equal to the staged daily runs up to ``horizon``, whose later flags are still 0.
+    """
+    check_horizon(horizon)
+    known = [n for n in HORIZONS if n <= horizon]
+    hits = flags.select("user_id", "start_date", *[f"hit_{n}" for n in known]).where(F.greatest(*[F.coalesce(f"hit_{n}", F.lit(0)) for n in known], F.lit(0)) == 1)
+    joined = small_lookup(summaries.select(*SUMMARY.fieldNames(), "start_date"), hits, ["user_id", "start_date"])
+    return joined.select(
+        *SUMMARY.fieldNames(),
+        F.when(F.col(f"hit_{horizon}") == 1, F.lit(horizon)).cast("int").alias("user_age_days"),
+        *[(F.coalesce(f"hit_{n}", F.lit(0)) if n in known else F.lit(0)).cast("int").alias(FLAG[n]) for n in HORIZONS],
+        "start_date",
+    )
+
+
 def cohort_membership(trips: DataFrame, carried: DataFrame, first_cohort, last_cohort) -> DataFrame:
     """New riders of each cohort day in the range: ``user_id, start_date``.
 

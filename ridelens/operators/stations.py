@@ -128,14 +128,20 @@ def duration_percentiles(trips: DataFrame, fractions=(0.5, 0.9)) -> DataFrame:
     )
 
 
+# Seconds from now to the end of the calendar (year 9999), about; no duration can be longer.
+LONGEST = 2.5e11
+
+
 def stock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per date and station, bikes and free docks needed at midnight to serve every trip.
 
     Each trip takes a bike at its start and brings one when it ends, perhaps on a later
     date. Movements are added up per second before the running balance is taken, so a
-    busy station has at most one row per second of the day.
+    busy station has at most one row per second of the day. A trip whose duration is no
+    number, or so long that its end lies beyond the calendar, is left out.
     """
-    used = trips.dropna(subset=["start_timestamp", "start_station_id", "end_station_id"]).where("duration_sec >= 0").distinct()
+    used = trips.dropna(subset=["start_timestamp", "start_station_id", "end_station_id"]).distinct()
+    used = used.where(F.col("duration_sec").between(0, LONGEST))
     ends = F.col("start_timestamp") + F.make_dt_interval(secs=F.col("duration_sec"))
     taken = F.struct(F.col("start_station_id").alias("station_id"), F.col("start_timestamp").alias("at"), F.lit(-1).alias("bikes"))
     brought = F.struct(F.col("end_station_id").alias("station_id"), ends.alias("at"), F.lit(1).alias("bikes"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_range, day_label, shift
 from ..operators import durations, registry, retention
-from ..schemas import RETENTION, SUMMARY, USERS
+from ..schemas import HORIZONS, RETENTION, SUMMARY, USERS
 from ..sources import files, partitions
+from .jobs import Warehouse, seed_registry
 
 
 def _filing_days(trips: DataFrame, first, last) -> list:
@@ -51,6 +52,27 @@ def write_retention(
     )
 
 
+def write_stages(spark: SparkSession, wh: Warehouse, trips: DataFrame, carried: DataFrame, first, last) -> None:
+    """Write the retention stages that daily runs from ``first`` to ``last`` leave behind.
+
+    Reads the stored summaries of the range; ``carried`` is the registry as of the day before.
+    """
+    a, b = as_date(first), as_date(last)
+    flags = retention.backfill_flags(trips.where(F.col("start_date") <= F.lit(b)), carried, a, b)
+    for n in HORIZONS:
+        cohorts = date_range(a, shift(b, -n))
+        summaries = partitions.read_range(spark, wh.summary, a, shift(b, -n), SUMMARY, fmt=wh.output_format)
+        partitions.write_partitioned(retention.stage_rows(summaries, flags, n), wh.stage_root(n), cohorts, fmt=wh.output_format)
+
+
+def write_range(spark: SparkSession, wh: Warehouse, trips: DataFrame, carried: DataFrame, first, last) -> None:
+    """Write every output that daily runs from ``first`` to ``last`` leave behind, many days at once."""
+    write_summaries(trips, wh.summary, first, last, fmt=wh.output_format)
+    seed_registry(spark, wh, carried, shift(first, -1))
+    fold_registry(spark, wh.registry, carried, trips, first, last, fmt=wh.output_format)
+    write_stages(spark, wh, trips, carried, first, last)
+
+
 def _chunk_marker(root: str, day) -> str:
     return f"{root.rstrip('/')}/_progress/done-{day_label(day)}"
 

@@ -20,7 +20,7 @@ from ..functions.dates import as_date, check_horizon, shift
 from ..operators import quality, registry
 from ..schemas import HORIZONS, RETENTION, SUMMARY, TRIPS, USERS, with_field
 from ..sources import partitions, storage, tables
-from . import backfill, jobs
+from . import backfill, jobs, restatement
 
 COHORT_DAY = "2025-04-10"
 SPAN_FIRST = "2025-04-01"
@@ -138,40 +138,21 @@ def registry_check(spark: SparkSession, tables_dir: str, day="2025-04-17") -> Da
 
 
 def snapshot_violations(snapshot: DataFrame, carried: DataFrame, trips: DataFrame, day) -> DataFrame:
-    """Rows ``user_id, issue`` where ``snapshot`` contradicts the inputs up to ``day``."""
-    upto = trips.where(F.col("start_date") <= F.lit(as_date(day)))
+    """Rows ``user_id, issue`` where ``snapshot`` contradicts the inputs up to ``day``, for riders with trips."""
     seen = (
-        upto.where(F.col("user_id").isNotNull())
+        trips.where((F.col("start_date") <= F.lit(as_date(day))) & F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.min("start_timestamp").alias("trip_first"))
     )
-    known = carried.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("first_timestamp").alias("carried_first")
-    )
     stored = snapshot.select("user_id", F.col("first_timestamp").alias("stored"), F.lit(True).alias("present"))
-    inputs = seen.join(known, "user_id", "full")
-    joined = inputs.join(stored, "user_id", "left")
+    known = carried.select("user_id", F.col("first_timestamp").alias("carried_first"))
+    joined = seen.join(stored, "user_id", "left").join(known, "user_id", "left")
     earliest = F.least("trip_first", "carried_first")
-    in_trips = seen.select("user_id", F.lit(True).alias("in_trips"))
-    joined = joined.join(in_trips, "user_id", "left")
-    issue = (
-        F.when(F.col("in_trips") & F.col("present").isNull(), F.lit("missing"))
-        .when(
-            F.col("present")
-            & earliest.isNotNull()
-            & (F.col("stored").isNull() | (F.col("stored") > earliest)),
-            F.lit("too_late"),
-        )
-    )
+    late = earliest.isNotNull() & (F.col("stored").isNull() | (F.col("stored") > earliest))
+    issue = F.when(F.col("present").isNull(), F.lit("missing")).when(late, F.lit("too_late"))
     return joined.select("user_id", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
-def assert_snapshot_consistent(snapshot: DataFrame, carried: DataFrame, trips: DataFrame, day) -> None:
-    """Raise ``RegistryViolation`` when ``snapshot`` has any violation."""
-    if snapshot_violations(snapshot, carried, trips, day).limit(1).count():
-        raise jobs.RegistryViolation(f"registry snapshot {day} has violations")
-
-
 # -------------------------------------------------------------- retention
 
 
@@ -351,12 +332,13 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_typed(spark, trips_root, days)
 
 
-def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge trips and ingested feed lines into one history by filing day, each trip once.
 
-    Lines that cannot be read go to the quarantine. A rerun replaces the days it writes.
+    The history is kept under ``root`` (a new folder if not given), where a rerun replaces
+    the days it writes. Lines that cannot be read go to the quarantine beside it.
     """
-    lines, root = tables.trip_feed(spark, tables_dir), storage.fresh_location(spark, "trip-history")
+    lines, root = tables.trip_feed(spark, tables_dir), root or storage.fresh_location(spark, "trip-history")
     days = _feed_days(lines)
     fed, _ = ingest_feed(lines, root, days)
     columns = TRIPS.fieldNames()
@@ -395,3 +377,20 @@ def feed_summary_job(spark: SparkSession, tables_dir: str, day=COHORT_DAY) -> Da
     wh = jobs.Warehouse.under(root, trips_root, trips_partitioned=True)
     jobs.run_summary(spark, wh, d)
     return jobs.read_summary(spark, wh, d)
+
+
+def day_restatement(
+    spark: SparkSession, tables_dir: str, day=COHORT_DAY, first=SPAN_FIRST, last="2025-05-16"
+) -> DataFrame:
+    """Add the feed's trips of ``day`` to the stored outputs of the range; return the partitions that changed."""
+    wh = fresh_warehouse(spark, tables_dir, "restatement")
+    backfill.write_range(spark, wh, tables.trips(spark, tables_dir), tables.carried_snapshot(spark, tables_dir), first, last)
+    return restate_from_feed(spark, tables_dir, wh, day, first, last)
+
+
+def restate_from_feed(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, day, first, last) -> DataFrame:
+    """Parse one filing day of feed lines and restate the outputs of ``wh`` with their trips."""
+    d = as_date(day)
+    lines = tables.trip_feed(spark, tables_dir).where(F.col("start_date") == F.lit(d))
+    fed, _ = ingest_feed(lines, storage.fresh_location(spark, "restated-feed"), [d])
+    return restatement.restate_day(spark, wh, d, _read_typed(spark, fed, [d]), first, last)

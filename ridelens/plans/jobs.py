@@ -60,6 +60,8 @@ class Warehouse:
     trips_format: str = "parquet"
     trips_partitioned: bool = True
     output_format: str = "parquet"
+    # trips that a second source added to a filing day later on, by day
+    added: str = ""
     # reader options for the trips, e.g. {"mode": "FAILFAST"} to reject malformed JSON lines
     trips_options: tuple = ()
 
@@ -72,6 +74,7 @@ class Warehouse:
             registry=f"{root}/registry",
             summary=f"{root}/summary",
             retention=f"{root}/retention",
+            added=f"{root}/added",
             **kwargs,
         )
 
@@ -96,17 +99,33 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_trips_day(spark: SparkSession, wh: Warehouse, day) -> DataFrame:
-    """Trips filed on ``day`` with the fixed trip schema (zero rows if none)."""
+def read_delivered(spark: SparkSession, wh: Warehouse, first, last) -> DataFrame:
+    """Trips as delivered for the filing days ``first`` to ``last``, with the fixed trip schema."""
+    options = dict(wh.trips_options)
     if wh.trips_partitioned:
-        options = dict(wh.trips_options)
+        days = date_range(as_date(first), as_date(last))
         if wh.trips_format == "json":
-            raw = partitions.read_days(spark, wh.trips, [day], TRIP_TEXT, fmt="json", options=options)
+            raw = partitions.read_days(spark, wh.trips, days, TRIP_TEXT, fmt="json", options=options)
             return typed_trips(raw)
-        df = partitions.read_days(spark, wh.trips, [day], TRIP_DATA, fmt=wh.trips_format, options=options)
+        df = partitions.read_days(spark, wh.trips, days, TRIP_DATA, fmt=wh.trips_format, options=options)
         return df.select(*TRIPS.fieldNames())
-    df = spark.read.schema(TRIPS).format(wh.trips_format).options(**dict(wh.trips_options)).load(wh.trips)
-    return df.where(F.col("start_date") == F.lit(as_date(day)))
+    df = spark.read.schema(TRIPS).format(wh.trips_format).options(**options).load(wh.trips)
+    return df.where(F.col("start_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+
+
+def read_added(spark: SparkSession, wh: Warehouse, days: list) -> DataFrame:
+    """Trips that a second source added to ``days`` later on (zero rows if none)."""
+    if not wh.added:
+        return partitions.empty(spark, TRIPS)
+    return partitions.read_days(spark, wh.added, days, TRIP_DATA).select(*TRIPS.fieldNames())
+
+
+def read_trips_day(spark: SparkSession, wh: Warehouse, day) -> DataFrame:
+    """Trips filed on ``day``, later additions included (zero rows if none)."""
+    delivered = read_delivered(spark, wh, day, day)
+    if wh.added and files.exists(spark, partitions.leaf(wh.added, day)):
+        return delivered.unionByName(read_added(spark, wh, [day]))
+    return delivered
 
 
 def read_snapshot(spark: SparkSession, wh: Warehouse, day) -> DataFrame:

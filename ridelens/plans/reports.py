@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..operators import cohorts, durations, feed, habits, quality, registry, sketches, stations
-from ..sources import tables
+from ..operators import cohorts, demand, durations, feed, habits, network, quality, registry, sketches, stations
+from ..sources import storage, tables
 
 SPAN_FIRST = "2025-04-01"
 SPAN_LAST = "2025-05-12"
@@ -192,3 +192,14 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed files delivered again under another name."""
     return feed.redelivered_files(tables.trip_feed(spark, tables_dir))
+
+
+def station_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the network of trips depends on each station."""
+    return network.station_ranks(tables.trips(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, day="2025-04-29") -> DataFrame:
+    """Store the demand model as of ``day`` and forecast each station's departures per hour for a week."""
+    fitted = demand.fit(tables.trips(spark, tables_dir), tables.stations(spark, tables_dir), day)
+    return demand.forecast(storage.stored(spark, fitted, "demand-model"), day)

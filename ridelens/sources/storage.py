@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,10 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read back; later steps start from the files."""
+    path = fresh_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -77,3 +77,33 @@ def test_history_counts_every_source_row(spark, scale):
 def test_unknown_column_set(spark):
     with pytest.raises((KeyError, ValueError)):
         schemas.project(trips_frame(spark), "no such set")
+
+
+def test_one_odd_duration_does_not_stop_the_stock_report(spark):
+    from datetime import datetime
+
+    from ridelens.operators.stations import stock_needs
+
+    noon = datetime(2025, 4, 1, 12)
+    rows = [("a", "b", noon, d) for d in (60.0, 1e13, float("nan"), float("inf"), -1.0, None)]
+    trips = spark.createDataFrame(rows, "start_station_id string, end_station_id string, start_timestamp timestamp_ntz, duration_sec double")
+    stations = spark.createDataFrame([("a", 3)], "station_id string, dock_count int")
+    got = {tuple(r)[1:] for r in stock_needs(trips, stations).collect()}
+    assert got == {("a", 1, 0, 3), ("b", 0, 1, None)}
+
+
+def test_only_riders_with_trips_are_checked(spark):
+    from ridelens.plans.job_runs import snapshot_violations
+
+    trips = spark.createDataFrame([], "start_date date, user_id string, start_timestamp timestamp_ntz")
+    carried = spark.createDataFrame([("quiet", None)], "user_id string, first_timestamp timestamp_ntz")
+    assert snapshot_violations(carried.limit(0), carried, trips, "2025-04-17").count() == 0
+
+
+def test_a_repeated_history_run_replaces_the_first(spark, scratch):
+    from conftest import data_dir
+
+    from ridelens.plans import job_runs
+
+    first = sorted(map(str, job_runs.trip_history(spark, data_dir("sf0.001"), scratch).collect()))
+    assert sorted(map(str, job_runs.trip_history(spark, data_dir("sf0.001"), scratch).collect())) == first
