@@ -48,11 +48,6 @@ def check_horizon(horizon: int) -> int:
     return horizon
 
 
-def lit_date(value) -> Column:
-    """A ``DATE`` literal."""
-    return F.lit(as_date(value))
-
-
 def calendar_age(first_time: Column, later_time: Column) -> Column:
     """Whole calendar days from the date of ``first_time`` to that of ``later_time``.
 

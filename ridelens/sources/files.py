@@ -46,22 +46,3 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
 
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Content of a small text file, or ``None`` when it is absent."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
