@@ -16,16 +16,17 @@ from ridelens.llm.queries import read
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language is clear, and name it in ``lang``."""
+    """Keep documents whose language is clear, and name it in ``lang``; null and empty texts have none and go."""
     found = languages.identify(docs, languages.fit(docs), declared=F.col("lang"), host=F.col("source"))
-    named = found.where("accepted").select("doc_id", F.col("language").alias("found_language"))
-    return docs.join(named, "doc_id").withColumn("lang", F.col("found_language")).select(docs.columns)
+    named = found.where("accepted").select("doc_id", F.col("language").alias("lang"))
+    return docs.drop("lang").join(named, "doc_id").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality model takes for good."""
     trees = quality.fit(docs, read(spark, tables_dir, "labels"))
-    return quality.scored(docs, trees, score="quality_score").where(F.col("quality_score") >= quality.GOOD).select(docs.columns)
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column of docs
+    return quality.scored(docs, trees, score=score).where(F.col(score) >= quality.GOOD).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
