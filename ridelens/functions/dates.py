@@ -65,3 +65,10 @@ def cohort_day(activity_day: Column, horizon) -> Column:
 def iso_label(day: Column) -> Column:
     """``yyyy-MM-dd`` text of a date column."""
     return F.date_format(day, "yyyy-MM-dd")
+
+
+def clock_micros(time: Column) -> Column:
+    """Microseconds on the wall clock since 1970, the same in every session time zone."""
+    days = F.datediff(F.to_date(time), F.lit(dt.date(1970, 1, 1))).cast("long")
+    minutes = (days * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")

@@ -7,7 +7,7 @@ the calendar date of a trip's start, whatever day the trip was filed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,37 @@ def weekly_curve(activity: DataFrame, max_offset: int = 5) -> DataFrame:
         F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active"),
         (F.coalesce(F.col("active"), F.lit(0)) / F.col("cohort_size")).cast("double").alias("share"),
     )
+
+
+def return_curve(trips: DataFrame, carried_ids: DataFrame, last_day, max_age: int = 7) -> DataFrame:
+    """Per weekly cohort of new riders, the share back within 1 to ``max_age`` days, as known on ``last_day``.
+
+    Young cohorts have not been watched for all those days. So each age only counts riders
+    who could be seen at it and had not returned before (``at_risk``), and the share
+    multiplies up what each age lost (the Kaplan-Meier estimate). For a cohort watched in
+    full it is the plain share. Riders are counted by fate before they spread over ages.
+    """
+    last = F.lit(last_day)
+    known = trips.where((F.col("start_date") <= last) & (F.to_date("start_timestamp") <= last))
+    days = new_rider_activity(known, carried_ids)
+    later = F.when(F.col("active_day") > F.col("first_day"), F.datediff("active_day", "first_day"))
+    fates = (
+        days.groupBy("user_id", "first_day").agg(F.min(later).alias("age"))
+        .groupBy(
+            F.trunc("first_day", "week").alias("cohort_week"),
+            F.least(F.lit(max_age), F.datediff(last, "first_day")).alias("watched"),
+            F.when(F.col("age") <= max_age, F.col("age")).alias("age"),
+        )
+        .agg(F.count("*").alias("riders"))
+    )
+    ages = (
+        fates.where("watched > 0")
+        .withColumn("age_days", F.explode(F.sequence(F.lit(1), F.least("watched", "age"))))
+        .groupBy("cohort_week", "age_days")
+        .agg(
+            F.sum("riders").alias("at_risk"),
+            F.sum(F.when(F.col("age") == F.col("age_days"), F.col("riders")).otherwise(0)).alias("returned"),
+        )
+    )
+    so_far = Window.partitionBy("cohort_week").orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)
+    return ages.withColumn("returned_share", 1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far))

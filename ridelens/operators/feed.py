@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import feed as fx
+from ..functions.dates import clock_micros
 
 TYPED_COLUMNS = [
     "file_name",
@@ -123,3 +124,31 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         .where(F.col("n_equal") == F.col("n_lines"))
         .select("file_name", "copy_of", F.col("n_lines").cast("bigint"))
     )
+
+
+def bike_service(lines: DataFrame) -> DataFrame:
+    """Per bike: trips, hours ridden, trips with a note, and where and when it was last taken out.
+
+    Equal lines of one filing day are one trip, so a file delivered twice changes nothing;
+    they are dropped before any line is parsed. ``last_station_id`` is where the latest trip
+    with a known time and end station ended (of several at once, the lowest id).
+    """
+    read = classify(lines.select("start_date", "line").distinct()).where("_ok")
+    v = F.col("_v")
+    trips = read.select(
+        fx.text_value(v, "bike_id").alias("bike_id"),
+        fx.text_value(v, "note").alias("note"),
+        fx.duration_value(v).alias("seconds"),
+        fx.timestamp_value(v).alias("last_start"),
+        fx.text_value(v, "end_station_id").alias("last_station_id"),
+    ).where(F.col("bike_id").isNotNull())
+    # the smallest of these is the latest start, then the lowest station id
+    placed = F.col("last_start").isNotNull() & F.col("last_station_id").isNotNull()
+    last = F.when(placed, F.struct((-clock_micros(F.col("last_start"))).alias("until"), "last_station_id", "last_start"))
+    ridden = F.when((F.col("seconds") > 0) & (F.col("seconds") <= 86400), F.col("seconds") / 3600)
+    return trips.groupBy("bike_id").agg(
+        F.count("*").alias("trips"),
+        F.coalesce(F.sum(ridden), F.lit(0.0)).alias("hours_ridden"),
+        F.count_if(F.trim("note") != "").alias("notes"),
+        F.min(last).alias("last"),
+    ).select("bike_id", "trips", "hours_ridden", "notes", "last.last_start", "last.last_station_id")

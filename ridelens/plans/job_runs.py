@@ -20,7 +20,7 @@ from ..functions.dates import as_date, check_horizon, shift
 from ..operators import quality, registry
 from ..schemas import HORIZONS, RETENTION, SUMMARY, TRIPS, USERS, with_field
 from ..sources import partitions, storage, tables
-from . import backfill, jobs, restatement
+from . import backfill, jobs, registry_history, restatement
 
 COHORT_DAY = "2025-04-10"
 SPAN_FIRST = "2025-04-01"
@@ -275,6 +275,16 @@ def registry_fold(spark: SparkSession, tables_dir: str, first=SPAN_FIRST) -> Dat
     return backfill.read_snapshots(spark, root, first, last)
 
 
+def registry_versions(spark: SparkSession, tables_dir: str, first=SPAN_FIRST) -> DataFrame:
+    """Keep the registry as changes from the carried snapshot on; return every rider's versions."""
+    root = storage.fresh_location(spark, "registry-history")
+    trips = tables.trips(spark, tables_dir)
+    last = trips.agg(F.max("start_date")).first()[0] or shift(first, -1)
+    registry_history.start(tables.carried_snapshot(spark, tables_dir), root, shift(first, -1))
+    registry_history.record(spark, root, trips, first, last)
+    return registry_history.versions(spark, root, last)
+
+
 # ------------------------------------------------------------------- feed
 
 

@@ -488,3 +488,102 @@ SELECT day, b.station_id, greatest(0, -min(balance)) AS bikes_needed, greatest(0
   any_value(s.dock_count) AS dock_count
 FROM b LEFT JOIN stations s ON s.station_id = b.station_id GROUP BY day, b.station_id
 """
+
+_SPANS = """s AS (
+  SELECT *, start_timestamp + to_seconds(CAST(floor(duration_sec) AS BIGINT)) AS ends FROM (SELECT DISTINCT * FROM trips)
+  WHERE start_timestamp IS NOT NULL AND duration_sec > 0 AND duration_sec <= 86400
+)"""
+
+JOURNEYS_SQL = f"""
+WITH {_SPANS}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY start_timestamp) AS place FROM s WHERE user_id IS NOT NULL
+), g AS (
+  SELECT *, max(ends) OVER (PARTITION BY user_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM r
+), j AS (
+  SELECT *, count(*) FILTER (WHERE reached IS NULL OR start_timestamp > reached + INTERVAL 30 MINUTE)
+    OVER (PARTITION BY user_id ORDER BY place) AS journey FROM g
+), b AS (
+  SELECT user_id, journey, min(start_timestamp) AS journey_start, max(ends) AS journey_end, count(*) AS trips FROM j GROUP BY ALL
+)
+SELECT b.user_id, journey_start, journey_end,
+  min(start_station_id) FILTER (WHERE start_timestamp = journey_start) AS start_station_id,
+  min(end_station_id) FILTER (WHERE ends = journey_end) AS end_station_id, trips
+FROM b JOIN j ON j.user_id = b.user_id AND j.journey = b.journey GROUP BY ALL
+"""
+
+BIKES_OUT_SQL = f"""
+WITH {_SPANS}, h AS (
+  SELECT unnest(generate_series(date_trunc('hour', start_timestamp), ends - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour,
+    start_timestamp, ends FROM s WHERE ends > start_timestamp
+), c AS (
+  SELECT hour, greatest(start_timestamp, hour) AS a, least(ends, hour + INTERVAL 1 HOUR) AS b FROM h
+), p AS (
+  SELECT x.hour, x.a, count(*) AS out FROM (SELECT DISTINCT hour, a FROM c) x
+  JOIN c y ON y.hour = x.hour AND y.a <= x.a AND y.b > x.a GROUP BY ALL
+)
+SELECT c.hour, sum(date_diff('second', a, b)) / 3600 AS avg_bikes, any_value(peak) AS peak_bikes
+FROM c JOIN (SELECT hour, max(out) AS peak FROM p GROUP BY hour) m ON m.hour = c.hour GROUP BY c.hour
+"""
+
+FIRST_RETURNS_SQL = """
+WITH d AS (
+  SELECT DISTINCT user_id, CAST(start_timestamp AS DATE) AS day FROM trips
+  WHERE user_id IS NOT NULL AND start_date <= DATE '2025-04-30' AND CAST(start_timestamp AS DATE) <= DATE '2025-04-30'
+    AND NOT EXISTS (SELECT 1 FROM rider_registry r WHERE r.user_id = trips.user_id)
+), n AS (
+  SELECT first_day, (SELECT min(day) FROM d WHERE d.user_id = f.user_id AND d.day > f.first_day) - first_day AS age
+  FROM (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id) f
+), k AS (
+  SELECT CAST(date_trunc('week', first_day) AS DATE) AS cohort_week, CAST(k AS INTEGER) AS age_days,
+    count(*) AS at_risk, count(*) FILTER (WHERE age = k) AS returned
+  FROM n, range(1, 8) AS ages(k) WHERE first_day + CAST(k AS INTEGER) <= DATE '2025-04-30' AND (age IS NULL OR age >= k)
+  GROUP BY ALL
+)
+SELECT a.cohort_week, a.age_days, a.at_risk, a.returned, 1 - product(1 - b.returned / b.at_risk) AS returned_share
+FROM k a JOIN k b ON b.cohort_week = a.cohort_week AND b.age_days <= a.age_days GROUP BY ALL
+"""
+
+REPORT_CUBE_SQL = """
+WITH t AS (
+  SELECT CAST(date_trunc('week', start_date) AS DATE) AS week,
+    coalesce((SELECT any_value(city) FROM stations s WHERE s.station_id = start_station_id), 'unknown') AS city,
+    CASE lower(trim(subscriber_type, ' ')) WHEN 'subscriber' THEN 'Subscriber' WHEN 'customer' THEN 'Customer' ELSE 'other' END AS rider_type,
+    user_id, duration_sec
+  FROM trips
+)
+SELECT week, city, rider_type, count(*) AS trips, count(DISTINCT user_id) AS riders, avg(duration_sec) AS avg_duration_sec
+FROM t GROUP BY CUBE (week, city, rider_type)
+"""
+
+OPEN_DATA_SQL = """
+WITH t AS (
+  SELECT *, CAST(date_trunc('week', start_timestamp) AS DATE) AS week FROM (SELECT DISTINCT * FROM trips) WHERE start_timestamp IS NOT NULL
+), pairs AS (
+  SELECT week, start_station_id, end_station_id, count(*) AS trips FROM t
+  WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT user_id) >= 5
+), t2 AS (
+  SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM pairs p
+    WHERE p.week = t.week AND p.start_station_id = t.start_station_id AND p.end_station_id = t.end_station_id)
+), starts AS (
+  SELECT week, start_station_id, NULL AS end_station_id, count(*) AS trips FROM t2
+  WHERE start_station_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT user_id) >= 5
+), t3 AS (
+  SELECT * FROM t2 WHERE NOT EXISTS (SELECT 1 FROM starts s WHERE s.week = t2.week AND s.start_station_id = t2.start_station_id)
+)
+SELECT * FROM pairs UNION ALL SELECT * FROM starts
+UNION ALL SELECT week, NULL, NULL, count(*) FROM t3 GROUP BY week HAVING count(DISTINCT user_id) >= 5
+"""
+
+REGISTRY_VERSIONS_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(DATE '2025-03-31', (SELECT max(start_date) FROM trips), INTERVAL 1 DAY)) AS DATE) AS day
+), e AS (
+  SELECT user_id, first_timestamp AS t, DATE '2025-03-31' AS seen FROM rider_registry
+  UNION ALL SELECT user_id, start_timestamp, start_date FROM trips
+), snapshots AS (
+  SELECT day, user_id, min(t) AS first_timestamp FROM days JOIN e ON seen <= day GROUP BY ALL
+)
+SELECT user_id, first_timestamp, min(day) AS valid_from,
+  CASE WHEN max(day) < (SELECT max(start_date) FROM trips) THEN max(day) END AS valid_to
+FROM snapshots GROUP BY user_id, first_timestamp
+"""

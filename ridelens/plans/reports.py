@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..operators import cohorts, demand, durations, feed, habits, network, quality, registry, sketches, stations
+from ..operators import cohorts, demand, durations, feed, habits, journeys, network, quality, registry, releases, sketches, stations
 from ..sources import storage, tables
 
 SPAN_FIRST = "2025-04-01"
@@ -57,6 +57,27 @@ def route_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return habits.favourite_routes(tables.trips(spark, tables_dir))
 
 
+def rider_journeys(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Trips a rider makes in quick succession, joined into journeys."""
+    return journeys.journeys(tables.trips(spark, tables_dir), pause_minutes)
+
+
+def bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour, bikes out on average and at the peak."""
+    return journeys.bikes_out(tables.trips(spark, tables_dir))
+
+
+def report_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, riders and mean duration per week, city and rider type, with every subtotal."""
+    return releases.report_cube(tables.trips(spark, tables_dir), tables.stations(spark, tables_dir))
+
+
+def open_data(spark: SparkSession, tables_dir: str, least_riders: int = 5, root: str | None = None) -> DataFrame:
+    """Publish weekly route counts that each stand for at least ``least_riders`` riders."""
+    counts = releases.safe_route_counts(tables.trips(spark, tables_dir), least_riders)
+    return releases.publish(spark, counts, root or storage.fresh_location(spark, "open-data"), least_riders)
+
+
 # -------------------------------------------------------------- stations
 
 
@@ -118,6 +139,11 @@ def weekly_cohort_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.weekly_curve(_activity(spark, tables_dir))
 
 
+def first_returns(spark: SparkSession, tables_dir: str, day="2025-04-30") -> DataFrame:
+    """Share of each week's new riders back within one to seven days, as known on ``day``."""
+    return cohorts.return_curve(tables.trips(spark, tables_dir), tables.registry_table(spark, tables_dir), as_date(day))
+
+
 def registry_changes(spark: SparkSession, tables_dir: str, first=SPAN_FIRST):
     """Carried snapshot, trips and the span's last day for the registry reports."""
     trips = tables.trips(spark, tables_dir)
@@ -194,6 +220,11 @@ def feed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.redelivered_files(tables.trip_feed(spark, tables_dir))
 
 
+def bike_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bike of the feed, how much it was ridden, what riders noted and where it was left."""
+    return feed.bike_service(tables.trip_feed(spark, tables_dir))
+
+
 def station_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the network of trips depends on each station."""
     return network.station_ranks(tables.trips(spark, tables_dir))

@@ -99,3 +99,24 @@ def test_profile_matches_python(spark):
         p[7] += _time(obj.get("start_timestamp")) is None
     got = {r.file_name: list(r)[1:] for r in reports.feed_profile(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bike_service_matches_python(spark, scale):
+    d = data_dir(scale)
+    rows = duckdb.connect().execute(f"SELECT DISTINCT start_date, line FROM '{d}/trip_feed.parquet'").fetchall()
+    want = {}
+    for _, line in rows:
+        obj = _object(line) if line is not None else None
+        bike = _text(obj.get("bike_id")) if obj else None
+        if bike is None:
+            continue
+        p = want.setdefault(bike, [0, 0.0, 0, None, None])
+        duration, start, place = _duration(obj.get("duration_sec")), _time(obj.get("start_timestamp")), _text(obj.get("end_station_id"))
+        p[0] += 1
+        p[1] += duration / 3600 if duration is not None and 0 < duration <= 86400 else 0
+        p[2] += bool((_text(obj.get("note")) or "").strip(" "))
+        if start and place is not None and (p[3] is None or start > p[3] or (start == p[3] and place < p[4])):
+            p[3:] = start, place
+    got = {r.bike_id: list(r)[1:] for r in reports.bike_service(spark, d).collect()}
+    assert want and got == {k: [v[0], pytest.approx(v[1]), *v[2:]] for k, v in want.items()}

@@ -67,6 +67,12 @@ CASES = [
     (reports.rider_growth, oracle.RIDER_GROWTH_SQL),
     (reports.route_habits, oracle.ROUTE_HABITS_SQL),
     (reports.stock_needs, oracle.STOCK_NEEDS_SQL),
+    (reports.rider_journeys, oracle.JOURNEYS_SQL),
+    (reports.bikes_in_use, oracle.BIKES_OUT_SQL),
+    (reports.first_returns, oracle.FIRST_RETURNS_SQL),
+    (reports.report_cube, oracle.REPORT_CUBE_SQL),
+    (reports.open_data, oracle.OPEN_DATA_SQL),
+    (job_runs.registry_versions, oracle.REGISTRY_VERSIONS_SQL),
     (daily.cohort_rate_by_first_station, oracle.COHORT_RATE_BY_FIRST_STATION_SQL),
 ]
 
