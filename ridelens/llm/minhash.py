@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import skew_aware_lookup
 from .blocks import TASK, brought_together, groups, roots, with_blocks
 from .components import connected, stored
 from .shingles import distinct_sets, mixed
@@ -211,9 +212,10 @@ def near_duplicates(
     spark = docs.sparkSession
     sketch = stored(spark, sketches(docs, text, key, words), "sketches")
 
-    # Equal sets form a class, named by its smallest document.
-    classes = sketch.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class_id"))
-    member = sketch.select("id", "n_shingles", "digest").join(classes, "digest", "left")
+    # Equal sets form a class, named by its smallest document. One may hold a large share of all documents.
+    classes = sketch.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("size"))
+    repeated = classes.where("size > 1").drop("size")
+    member = skew_aware_lookup(sketch.select("id", "n_shingles", "digest"), repeated, "digest")
     member = stored(spark, member.select("id", "n_shingles", F.coalesce("class_id", "id").alias("class_id")), "classes")
     heads = sketch.join(member.where("id = class_id and n_shingles > 0").select("id"), "id", "left_semi")
 
@@ -263,7 +265,7 @@ def near_duplicates(
     more = stored(spark, links_across(apart, words, percent), "links")
     reached = connected(spark, links.union(more))
 
-    found = member.join(reached.toDF("class_id", "component_id"), "class_id", "left").select(
+    found = skew_aware_lookup(member, reached.toDF("class_id", "component_id"), "class_id").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
     )
     return found.withColumn("kept", F.col(key) == F.col("component_id"))
