@@ -47,3 +47,24 @@ def test_tables_needed_keep_the_miss_rate():
     for bits in (8, 12, 20):
         same = (1 - np.arccos(vectors.COSINE) / np.pi) ** bits
         assert (1 - same) ** vectors.tables_needed(bits) <= vectors.MISS
+
+
+def test_signs_keep_the_miss_rate():
+    """Pairs exactly at the limit differ in fewer signs than are dismissed; the allowance is far below chance."""
+    choice = np.random.default_rng(5)
+    a, other = choice.standard_normal((2, 20_000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (a * other).sum(axis=1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    b = vectors.COSINE * a + (1 - vectors.COSINE**2) ** 0.5 * other
+    tables = vectors.tables_needed(8)
+    signs = [np.unpackbits(vectors.packed_signs(v, tables, 8), axis=1, count=tables * 8) for v in (a, b)]
+    limit = vectors.most_differing(tables * 8)
+    assert (signs[0] != signs[1]).sum(axis=1).max() <= limit < tables * 8 / 3
+
+
+def test_single_precision_vectors(spark):
+    rows = [(1, [1.0, 0.1], 1), (2, [1.0, 0.2], 1), (3, [0.1, -1.0], 1), (4, [1.0, 0.1], 1), (5, [1.0, 0.1], 2)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(frame).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (0, 3), 4: (2, 1), 5: (0, 5)}
