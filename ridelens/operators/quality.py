@@ -12,9 +12,13 @@ from pyspark.sql import types as T
 
 from ..schemas import TRIPS
 from .joins import skew_aware_lookup
+from .tasks import dealt
 
 TRIP_ROW = TRIPS.fieldNames()
 
+# Equal trips agree in these, and few others do.
+TRIP_MARK = ["start_date", "user_id", "start_timestamp", "start_station_id", "end_station_id"]
+
 # A trip longer than one day is flagged as suspicious.
 SECONDS_PER_DAY = 86400
 
@@ -22,10 +26,9 @@ SECONDS_PER_DAY = 86400
 def drop_repeats(trips: DataFrame) -> DataFrame:
     """One row per distinct trip row (all eight columns, nulls equal to nulls).
 
-    ``distinct`` aggregates partially before the shuffle, so a burst of
-    re-delivered copies collapses map-side.
+    Most rows are distinct, so they are dealt to tasks of bounded size first.
     """
-    return trips.select(*TRIP_ROW).distinct()
+    return dealt(trips.select(*TRIP_ROW), trips.count(), *TRIP_MARK).distinct()
 
 
 def clean_history(trips: DataFrame) -> DataFrame:

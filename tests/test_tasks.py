@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fixture import trips_frame
-from ridelens.operators import habits
+from ridelens.operators import habits, quality
 from ridelens.operators.tasks import dealt
 
 
@@ -16,6 +18,13 @@ def test_tasks_grow_in_number_with_the_rows(spark):
     assert dealt(spark.range(9), 5_000_000, "id", per_task=50_000).rdd.getNumPartitions() == 100
 
 
+@pytest.mark.parametrize(
+    "aggregate", [quality.drop_repeats]
+)
+def test_rows_are_dealt_before_they_are_combined(spark, aggregate):
+    assert "Aggregate" not in before_first_shuffle(aggregate(trips_frame(spark)))
+
+
 def test_counts_are_not_shuffled_once_per_window(spark):
     plan = habits.favourite_routes(trips_frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and plan.count("Exchange") == 2
