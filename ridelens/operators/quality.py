@@ -51,7 +51,7 @@ def clean_history(trips: DataFrame) -> DataFrame:
 
 def repeat_report(trips: DataFrame) -> DataFrame:
     """Per filing day: rows, distinct rows and how many rows repeat another."""
-    per_row = trips.groupBy(*TRIP_ROW).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = dealt(trips.select(*TRIP_ROW), trips.count(), *TRIP_MARK).groupBy(*TRIP_ROW).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("start_date")
         .agg(
