@@ -46,7 +46,7 @@ def clean_history(trips: DataFrame) -> DataFrame:
             for usual in ("Subscriber", "Customer"):
                 value = F.when(F.lower(value) == usual.lower(), usual).otherwise(value)
         columns.append(value.alias(field.name))
-    return trips.select(*columns).groupBy(*TRIPS.fieldNames()).agg(F.count("*").alias("copies"))
+    return dealt(trips.select(*columns), trips.count(), *TRIP_MARK).groupBy(*TRIP_ROW).agg(F.count("*").alias("copies"))
 
 
 def repeat_report(trips: DataFrame) -> DataFrame:

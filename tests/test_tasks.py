@@ -19,7 +19,7 @@ def test_tasks_grow_in_number_with_the_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "aggregate", [quality.drop_repeats, quality.repeat_report]
+    "aggregate", [quality.drop_repeats, quality.repeat_report, quality.clean_history]
 )
 def test_rows_are_dealt_before_they_are_combined(spark, aggregate):
     assert "Aggregate" not in before_first_shuffle(aggregate(trips_frame(spark)))
