@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import KEYS
+from .tasks import dealt
 
 
 def average_duration(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -24,6 +25,7 @@ def average_duration(trips: DataFrame, keys: list[str] | None = None) -> DataFra
 def average_duration_by_day(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``average_duration`` for every filing day at once, ``start_date`` last."""
     keys = list(KEYS if keys is None else keys)
-    return average_duration(trips, keys + ["start_date"]).select(
+    rows = dealt(trips.select(*keys, "start_date", "duration_sec"), trips.count(), *keys, "start_date")
+    return average_duration(rows, keys + ["start_date"]).select(
         *keys, "avg_duration_sec", "start_date"
     )

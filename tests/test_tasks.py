@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fixture import trips_frame
-from ridelens.operators import habits, quality
+from ridelens.operators import durations, habits, quality
 from ridelens.operators.tasks import dealt
 
 
@@ -19,7 +19,7 @@ def test_tasks_grow_in_number_with_the_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "aggregate", [quality.drop_repeats, quality.repeat_report, quality.clean_history]
+    "aggregate", [quality.drop_repeats, quality.repeat_report, quality.clean_history, durations.average_duration_by_day]
 )
 def test_rows_are_dealt_before_they_are_combined(spark, aggregate):
     assert "Aggregate" not in before_first_shuffle(aggregate(trips_frame(spark)))
