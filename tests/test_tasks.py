@@ -7,6 +7,7 @@ import pytest
 from fixture import trips_frame
 from ridelens.operators import durations, habits, quality
 from ridelens.operators.tasks import dealt
+from ridelens.streaming import jobs as stream
 
 
 def before_first_shuffle(df) -> str:
@@ -28,3 +29,9 @@ def test_rows_are_dealt_before_they_are_combined(spark, aggregate):
 def test_counts_are_not_shuffled_once_per_window(spark):
     plan = habits.favourite_routes(trips_frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and plan.count("Exchange") == 2
+
+
+def test_riders_meet_the_known_ids_once(spark):
+    trips = trips_frame(spark)
+    plan = stream.first_kept_trips(trips, trips.select("user_id").distinct(), 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("min(start_timestamp")
