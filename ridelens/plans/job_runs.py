@@ -236,10 +236,17 @@ def daily_range(
     spark: SparkSession, tables_dir: str, first=SPAN_FIRST, last="2025-05-16", stop_after=None
 ) -> DataFrame:
     """Run every day of the range in order from the carried snapshot, resuming after stops."""
-    wh = fresh_warehouse(spark, tables_dir, "daily-range")
+    wh = split_by_day(spark, tables_dir, fresh_warehouse(spark, tables_dir, "daily-range"), first, last)
     return resume_range(spark, tables_dir, wh, first, last, stop_after)
 
 
+def split_by_day(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, first, last) -> jobs.Warehouse:
+    """``wh`` with the range's trips in one folder per filing day, so each day's jobs read that day only."""
+    root = storage.fresh_location(spark, "trips-by-day")
+    partitions.write_partitioned(tables.trips_between(spark, tables_dir, first, last), root, [], [])
+    return dataclasses.replace(wh, trips=root, trips_partitioned=True)
+
+
 def resume_range(spark: SparkSession, tables_dir: str, wh: jobs.Warehouse, first, last, stop_after=None) -> DataFrame:
     """``jobs.run_range`` over ``wh`` seeded with the carried snapshot."""
     carried = tables.carried_snapshot(spark, tables_dir)

@@ -7,6 +7,8 @@ import pytest
 from fixture import trips_frame
 from ridelens.operators import durations, habits, quality
 from ridelens.operators.tasks import dealt
+from ridelens.plans import job_runs
+from ridelens.sources import partitions
 from ridelens.streaming import jobs as stream
 
 
@@ -35,3 +37,12 @@ def test_riders_meet_the_known_ids_once(spark):
     trips = trips_frame(spark)
     plan = stream.first_kept_trips(trips, trips.select("user_id").distinct(), 2)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("min(start_timestamp")
+
+
+def test_a_day_of_a_range_reads_its_own_trips(spark, tmp_path):
+    trips = trips_frame(spark)
+    trips.write.parquet(f"{tmp_path}/trips.parquet")
+    day = trips.first().start_date
+    wh = job_runs.fresh_warehouse(spark, str(tmp_path), "range")
+    split = job_runs.split_by_day(spark, str(tmp_path), wh, day, day)
+    assert split.trips_partitioned and partitions.stored_days(spark, split.trips) == [day]
