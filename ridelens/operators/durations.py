@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..schemas import KEYS
 from .tasks import dealt
 
+# Rows of one filing day that are averaged together, about.
+ROWS_PER_PART = 250_000
+
 
 def average_duration(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per exact key combination with ``avg_duration_sec``.
@@ -23,9 +26,14 @@ def average_duration(trips: DataFrame, keys: list[str] | None = None) -> DataFra
 
 
 def average_duration_by_day(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``average_duration`` for every filing day at once, ``start_date`` last."""
+    """``average_duration`` for every filing day at once, ``start_date`` last.
+
+    A day is dealt to few tasks, so its rows can be written to few files as they are.
+    """
     keys = list(KEYS if keys is None else keys)
-    rows = dealt(trips.select(*keys, "start_date", "duration_sec"), trips.count(), *keys, "start_date")
-    return average_duration(rows, keys + ["start_date"]).select(
+    size, largest = trips.groupBy("start_date").count().agg(F.sum("count"), F.max("count")).first()
+    part = F.pmod(F.xxhash64(*keys), F.lit(1 + (largest or 0) // ROWS_PER_PART)).alias("_part")
+    rows = dealt(trips.select(*keys, "start_date", "duration_sec", part), size or 0, "start_date", "_part")
+    return average_duration(rows, ["start_date", "_part"] + keys).select(
         *keys, "avg_duration_sec", "start_date"
     )

@@ -124,6 +124,19 @@ def daily_snapshots(carried: DataFrame, trips: DataFrame, first, last) -> DataFr
     )
 
 
+def snapshot_on(timeline: DataFrame, day) -> DataFrame:
+    """The snapshot as of ``day`` from rows that each hold from ``start_date`` until ``next_change``.
+
+    A missing ``start_date`` means from the beginning, a missing ``next_change`` for good.
+    Nothing is shuffled: rows are only picked.
+    """
+    d = F.lit(as_date(day))
+    begun = F.col("start_date").isNull() | (F.col("start_date") <= d)
+    return timeline.where(begun & (F.col("next_change").isNull() | (F.col("next_change") > d))).select(
+        "user_id", "first_timestamp"
+    )
+
+
 def registry_additions(carried: DataFrame, trips: DataFrame, first, last) -> DataFrame:
     """Riders added on each day from ``first`` to ``last``: ``day, user_id, first_timestamp``.
 

@@ -232,8 +232,17 @@ def returns_timeline(trips: DataFrame, carried: DataFrame, first_cohort, last_co
     per day whatever the rider's trip count.
     """
     last = shift(last_cohort, max(HORIZONS))
-    upto = trips.where(F.col("start_date") <= F.lit(as_date(last)))
-    day_rows = upto.groupBy(
+    days = rider_days(trips.where(F.col("start_date") <= F.lit(as_date(last))), carried)
+    return days.where(F.col("start_date").isNotNull()).drop("next_change")
+
+
+def rider_days(trips: DataFrame, carried: DataFrame) -> DataFrame:
+    """``returns_timeline`` of all of ``trips``, from which every daily snapshot can be read too.
+
+    Carried riders have a row without ``start_date``. ``next_change`` is the filing day of
+    the rider's next row, null for the last: see ``registry.snapshot_on``.
+    """
+    day_rows = trips.groupBy(
         "user_id", "start_date", F.to_date("start_timestamp").alias("trip_date")
     ).agg(F.min("start_timestamp").alias("day_first"))
     carried_rows = (
@@ -245,15 +254,12 @@ def returns_timeline(trips: DataFrame, carried: DataFrame, first_cohort, last_co
             F.col("first_timestamp").alias("day_first"),
         )
     )
-    w = (
-        Window.partitionBy("user_id")
-        .orderBy(F.col("start_date").asc_nulls_first())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    w = Window.partitionBy("user_id").orderBy(F.col("start_date").asc_nulls_first())
+    so_far = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         day_rows.unionByName(carried_rows)
-        .withColumn("first_timestamp", F.min("day_first").over(w))
-        .where(F.col("start_date").isNotNull())
+        .withColumn("first_timestamp", F.min("day_first").over(so_far))
+        .withColumn("next_change", F.lead("start_date").over(w))
         .drop("day_first")
     )
 
@@ -266,8 +272,13 @@ def backfill_flags(trips: DataFrame, carried: DataFrame, first_cohort, last_coho
     ``P`` with age ``N`` in 1, 3, 7 against the registry as of ``P`` marks the
     cohort day ``P - N``, exactly as the staged daily runs would.
     """
+    return flags_of(returns_timeline(trips, carried, first_cohort, last_cohort), first_cohort, last_cohort)
+
+
+def flags_of(timeline: DataFrame, first_cohort, last_cohort) -> DataFrame:
+    """``backfill_flags`` from the rows of ``returns_timeline`` or ``rider_days``."""
     a, b = as_date(first_cohort), as_date(last_cohort)
-    t = returns_timeline(trips, carried, a, b).where(F.col("user_id").isNotNull())
+    t = timeline.where(F.col("user_id").isNotNull())
     age = F.datediff("trip_date", F.to_date("first_timestamp"))
     marks = t.select(
         "user_id", F.date_sub("start_date", age).alias("cohort"), age.alias("age")
@@ -301,7 +312,7 @@ def stage_rows(summaries: DataFrame, flags: DataFrame, horizon: int) -> DataFram
     check_horizon(horizon)
     known = [n for n in HORIZONS if n <= horizon]
     hits = flags.select("user_id", "start_date", *[f"hit_{n}" for n in known]).where(F.greatest(*[F.coalesce(f"hit_{n}", F.lit(0)) for n in known], F.lit(0)) == 1)
-    joined = small_lookup(summaries.select(*SUMMARY.fieldNames(), "start_date"), hits, ["user_id", "start_date"])
+    joined = summaries.select(*SUMMARY.fieldNames(), "start_date").join(hits, ["user_id", "start_date"], "left")
     return joined.select(
         *SUMMARY.fieldNames(),
         F.when(F.col(f"hit_{horizon}") == 1, F.lit(horizon)).cast("int").alias("user_age_days"),

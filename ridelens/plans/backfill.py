@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import as_date, date_range, day_label, shift
 from ..operators import durations, registry, retention
 from ..schemas import HORIZONS, RETENTION, SUMMARY, USERS
-from ..sources import files, partitions
+from ..sources import files, partitions, storage
 from .jobs import Warehouse, seed_registry
 
+# Days written side by side where each day is a job of its own.
+DAYS_AT_ONCE = 8
+
+
+def _each_day(write, days: list) -> None:
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        list(pool.map(write, days))
+
 
 def _filing_days(trips: DataFrame, first, last) -> list:
     """Filing days with trips in the range (one small row per day)."""
@@ -33,7 +44,7 @@ def write_summaries(trips: DataFrame, root: str, first, last, fmt: str = "parque
     inside = trips.where(F.col("start_date").between(F.lit(a), F.lit(b)))
     rows = durations.average_duration_by_day(inside)
     return partitions.write_partitioned(
-        rows, root, date_range(a, b), _filing_days(trips, a, b), fmt=fmt
+        rows, root, date_range(a, b), _filing_days(trips, a, b), fmt=fmt, gather=False
     )
 
 
@@ -52,25 +63,46 @@ def write_retention(
     )
 
 
-def write_stages(spark: SparkSession, wh: Warehouse, trips: DataFrame, carried: DataFrame, first, last) -> None:
+def write_stages(spark: SparkSession, wh: Warehouse, flags: DataFrame, first, last) -> None:
     """Write the retention stages that daily runs from ``first`` to ``last`` leave behind.
 
-    Reads the stored summaries of the range; ``carried`` is the registry as of the day before.
+    Reads the stored summaries of the range; ``flags`` are those of ``retention.backfill_flags``.
+    One cohort day has few returning riders, so its summary rows meet them where they lie.
     """
     a, b = as_date(first), as_date(last)
-    flags = retention.backfill_flags(trips.where(F.col("start_date") <= F.lit(b)), carried, a, b)
-    for n in HORIZONS:
-        cohorts = date_range(a, shift(b, -n))
-        summaries = partitions.read_range(spark, wh.summary, a, shift(b, -n), SUMMARY, fmt=wh.output_format)
-        partitions.write_partitioned(retention.stage_rows(summaries, flags, n), wh.stage_root(n), cohorts, fmt=wh.output_format)
+    root = storage.fresh_location(spark, "returns")
+    partitions.write_partitioned(flags, root, [], [])
+    kinds = T.StructType([f for f in flags.schema.fields if f.name != "start_date"])
+
+    def write(cohort) -> None:
+        summary = partitions.read_days(spark, wh.summary, [cohort], SUMMARY, fmt=wh.output_format)
+        hits = partitions.read_days(spark, root, [cohort], kinds)
+        for n in HORIZONS:
+            if shift(cohort, n) <= b:
+                partitions.write_day(retention.stage_rows(summary, hits, n), wh.stage_root(n), cohort, fmt=wh.output_format)
+
+    _each_day(write, date_range(a, b))
 
 
 def write_range(spark: SparkSession, wh: Warehouse, trips: DataFrame, carried: DataFrame, first, last) -> None:
-    """Write every output that daily runs from ``first`` to ``last`` leave behind, many days at once."""
-    write_summaries(trips, wh.summary, first, last, fmt=wh.output_format)
-    seed_registry(spark, wh, carried, shift(first, -1))
-    fold_registry(spark, wh.registry, carried, trips, first, last, fmt=wh.output_format)
-    write_stages(spark, wh, trips, carried, first, last)
+    """Write every output that daily runs from ``first`` to ``last`` leave behind, many days at once.
+
+    The trips are shuffled twice: for the summaries, and as one row per rider and day, from
+    which both the registry snapshots and the returns are read.
+    """
+    a, b = as_date(first), as_date(last)
+    write_summaries(trips, wh.summary, a, b, fmt=wh.output_format)
+    seed_registry(spark, wh, carried, shift(a, -1))
+    inside = trips.where(F.col("start_date").between(F.lit(a), F.lit(b)))
+    timeline = storage.stored(spark, retention.rider_days(inside, carried), "rider-days")
+    write_snapshots(timeline, wh.registry, date_range(a, b), fmt=wh.output_format)
+    files.write_marker(spark, _chunk_marker(wh.registry, b), day_label(b))
+    write_stages(spark, wh, retention.flags_of(timeline, a, b), a, b)
+
+
+def write_snapshots(timeline: DataFrame, root: str, days: list, fmt: str = "parquet") -> None:
+    """Write the registry snapshot of each of ``days`` from a stored timeline (see ``registry.snapshot_on``)."""
+    _each_day(lambda day: partitions.write_day(registry.snapshot_on(timeline, day), root, day, fmt=fmt), days)
 
 
 def _chunk_marker(root: str, day) -> str:
@@ -113,14 +145,8 @@ def fold_registry(
     while start <= b:
         end = min(shift(start, chunk_days - 1), b)
         chunk = trips.where(F.col("start_date").between(F.lit(start), F.lit(end)))
-        snaps = registry.daily_snapshots(base, chunk, start, end).withColumnRenamed("snapshot_date", "start_date")
-        partitions.write_partitioned(
-            snaps.select("user_id", "first_timestamp", "start_date"),
-            root,
-            date_range(start, end),
-            date_range(start, end),
-            fmt=fmt,
-        )
+        timeline = registry.registry_timeline(base, chunk, start, end).select(*USERS.fieldNames(), "start_date", "next_change")
+        write_snapshots(storage.stored(spark, timeline, "registry-timeline"), root, date_range(start, end), fmt=fmt)
         files.write_marker(spark, _chunk_marker(root, end), day_label(end))
         written.extend(date_range(start, end))
         base = partitions.read_days(spark, root, [end], USERS, fmt=fmt).select(*USERS.fieldNames())

@@ -30,9 +30,9 @@ def of_riders(rows: DataFrame, riders: DataFrame, inside: bool = True) -> DataFr
 
 
 def changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``start_date`` with any difference: rows of ``new`` that ``old`` lacks (``changed_rows``).
+    """Per ``start_date`` with any difference: rows of ``new`` that ``old`` lacks (``changed_rows``), and growth.
 
-    ``keys`` and the day name a row on either side; nulls are equal to nulls.
+    ``more_rows`` is by how many rows ``new`` is longer. ``keys`` and the day name a row on either side; nulls are equal to nulls.
     """
     values = [c for c in new.columns if c not in (*keys, "start_date")]
 
@@ -50,21 +50,19 @@ def changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
         both.groupBy("start_date", *keys).agg(side("old"), side("new"))
         .where(~alike)
         .groupBy("start_date")
-        .agg(F.count("new").alias("changed_rows"))
+        .agg(F.count("new").alias("changed_rows"), (F.count("new") - F.count("old")).alias("more_rows"))
     )
 
 
-def replace_rows(stored: DataFrame, new: DataFrame, riders: DataFrame, root: str, days: list, fmt: str) -> None:
-    """Write the partitions of ``days`` again: ``new`` for ``riders``, the stored rows for all others.
+def replace_rows(stored: DataFrame, new: DataFrame, riders: DataFrame, root: str, sizes: dict, fmt: str) -> None:
+    """Write the partitions of the days in ``sizes`` again: ``new`` for ``riders``, the stored rows for all others.
 
-    The rows pass through a folder of their own, as a partition cannot be read while it is replaced.
+    ``sizes`` has the rows that each day will hold. Stored rows are copied file by file, not shuffled.
     """
-    spark = stored.sparkSession
+    days = sorted(sizes)
     kept = of_riders(stored.where(F.col("start_date").isin(days)), riders, inside=False)
     rows = kept.unionByName(new.where(F.col("start_date").isin(days)).select(*kept.columns))
-    staged = storage.fresh_location(spark, "restated")
-    rows.write.parquet(staged)
-    partitions.write_partitioned(spark.read.schema(rows.schema).parquet(staged), root, days, fmt=fmt)
+    partitions.write_partitioned(rows, root, days, [d for d in days if sizes[d]], fmt=fmt, gather=False)
 
 
 def restate_day(spark: SparkSession, wh: jobs.Warehouse, day, added: DataFrame, first, last) -> DataFrame:
@@ -80,7 +78,9 @@ def restate_day(spark: SparkSession, wh: jobs.Warehouse, day, added: DataFrame,
     oldest = max(a, shift(d, -max(HORIZONS)))
     added = added.select(*TRIPS.fieldNames()).where(F.col("start_date") == F.lit(d))
     earlier = jobs.read_added(spark, wh, [d])
-    riders = added.select("user_id").union(earlier.select("user_id")).distinct()
+    # the riders of one day's late trips are few beside the rows of all stored days, which
+    # would otherwise be shuffled to meet them
+    riders = F.broadcast(storage.stored(spark, added.select("user_id").union(earlier.select("user_id")).distinct(), "riders"))
 
     span = date_range(oldest, b)
     others = jobs.read_added(spark, wh, [x for x in span if x != d])
@@ -110,12 +110,12 @@ def restate_day(spark: SparkSession, wh: jobs.Warehouse, day, added: DataFrame,
         new, old = spark.read.parquet(kept), stored(root, schema, start)
         if name == "summary":
             old = old.where(F.col("start_date") == F.lit(d))
-        changed = {r.start_date: r.changed_rows for r in changes(of_riders(old, riders), new, keys).collect()}
+        changed = {r.start_date: r for r in changes(of_riders(old, riders), new, keys).collect()}
         if changed:
-            days = sorted(changed)
-            replace_rows(old, new, riders, root, days, wh.output_format)
-            counts = dict(stored(root, schema, start).where(F.col("start_date").isin(days)).groupBy("start_date").count().collect())
-            report += [(name, x, counts.get(x, 0), changed[x]) for x in days]
+            held = dict(old.where(F.col("start_date").isin(sorted(changed))).groupBy("start_date").count().collect())
+            sizes = {x: held.get(x, 0) + r.more_rows for x, r in changed.items()}
+            replace_rows(old, new, riders, root, sizes, wh.output_format)
+            report += [(name, x, sizes[x], changed[x].changed_rows) for x in sorted(changed)]
     staged = storage.fresh_location(spark, "added")
     added.write.parquet(staged)
     partitions.write_day(spark.read.schema(TRIPS).parquet(staged), wh.added, d)

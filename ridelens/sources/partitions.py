@@ -21,6 +21,9 @@ from . import files
 
 PARTITION_COL = "start_date"
 
+# Full snapshots are kept for every day, so Parquet partitions are packed more tightly than by default.
+PACKING = {"parquet": {"compression": "zstd"}}
+
 
 def leaf(root: str, day, partition_col: str = PARTITION_COL) -> str:
     """Folder of one day's partition under ``root``."""
@@ -121,7 +124,7 @@ def write_day(
     if single_file:
         out = out.repartition(1)
     path = leaf(root, day, partition_col)
-    out.write.mode("overwrite").format(fmt).save(path)
+    out.write.mode("overwrite").format(fmt).options(**PACKING.get(fmt, {})).save(path)
     return path
 
 
@@ -133,26 +136,29 @@ def write_partitioned(
     *,
     partition_col: str = PARTITION_COL,
     fmt: str = "parquet",
+    gather: bool = True,
 ) -> list[str]:
     """Replace the partitions of ``days`` with ``df``'s rows in one job.
 
     ``days`` are all the days the write is responsible for, and
     ``produced_days`` those among them that ``df`` has rows for (taken from the
-    rows if not given). Each day goes to as few files as its size allows. The rows are
-    written with dynamic partition overwrite, so partitions outside ``days``
-    stay as they are; the other days of ``days`` are written empty, so a
-    rerun clears a day whose result became empty.
+    rows if not given). Each day goes to as few files as its size allows; without
+    ``gather`` the rows are not shuffled for that, which suits rows whose tasks hold few
+    days each. The rows are written with dynamic partition overwrite, so partitions outside
+    ``days`` stay as they are and ``df`` may read the partitions it replaces; the other days
+    of ``days`` are written empty, so a rerun clears a day whose result became empty.
     """
     wanted = sorted({as_date(d) for d in days})
     if produced_days is None:
         produced_days = [row[0] for row in df.select(partition_col).distinct().collect()]
     produced = {as_date(d) for d in produced_days}
     (
-        df.hint("rebalance", partition_col)
+        (df.hint("rebalance", partition_col) if gather else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
+        .options(**PACKING.get(fmt, {}))
         .save(root)
     )
     spark = df.sparkSession

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from conftest import data_dir
 
-from ridelens.functions.dates import as_date, shift
+from ridelens.functions.dates import as_date, date_range, shift
+from ridelens.operators import registry, retention
 from ridelens.plans import backfill, job_runs, jobs
 from ridelens.schemas import HORIZONS, RETENTION, SUMMARY, TRIPS, USERS
 from ridelens.sources import partitions, tables
@@ -71,3 +72,26 @@ def test_a_corrected_source_takes_its_earlier_trips_back(spark):
 
     restate_day(spark, wh, DAY, partitions.empty(spark, TRIPS), FIRST, LAST)
     assert stored_rows(spark, wh) == before
+
+
+def test_snapshots_are_picked_from_the_timeline_without_a_shuffle(spark, scratch):
+    folder = data_dir("sf0.001")
+    trips, carried = tables.trips(spark, folder).where(f"start_date <= '{LAST}'"), tables.carried_snapshot(spark, folder)
+    retention.rider_days(trips, carried).write.parquet(f"{scratch}/timeline")
+    timeline = spark.read.parquet(f"{scratch}/timeline")
+    want = registry.daily_snapshots(carried, trips, FIRST, LAST).collect()
+    for day in date_range(as_date(FIRST), as_date(LAST)):
+        snapshot = registry.snapshot_on(timeline, day)
+        assert "Exchange" not in snapshot._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, snapshot.collect())) == sorted(
+            str(r) for r in spark.createDataFrame([x[1:] for x in want if x[0] == day], snapshot.schema).collect()
+        )
+
+
+def test_partitions_are_replaced_from_their_own_rows(spark, scratch):
+    rows = [("a", DAY), ("b", DAY), ("c", LAST)]
+    df = spark.createDataFrame(rows, "user_id string, start_date string").selectExpr("user_id", "date(start_date) start_date")
+    partitions.write_partitioned(df, scratch, [DAY, LAST])
+    kept = spark.read.parquet(scratch).where("user_id <> 'a'")
+    partitions.write_partitioned(kept, scratch, [DAY, LAST], [DAY, LAST], gather=False)
+    assert sorted(r.user_id for r in spark.read.parquet(scratch).collect()) == ["b", "c"]
