@@ -67,21 +67,35 @@ def write_stages(spark: SparkSession, wh: Warehouse, flags: DataFrame, first, la
     """Write the retention stages that daily runs from ``first`` to ``last`` leave behind.
 
     Reads the stored summaries of the range; ``flags`` are those of ``retention.backfill_flags``.
-    One cohort day has few returning riders, so its summary rows meet them where they lie.
     """
     a, b = as_date(first), as_date(last)
+
+    def summary(day) -> DataFrame:
+        return partitions.read_days(spark, wh.summary, [day], SUMMARY, fmt=wh.output_format)
+
+    def stages(day) -> dict:
+        return {n: wh.stage_root(n) for n in HORIZONS if shift(day, n) <= b}
+
+    write_cohorts(spark, summary, flags, date_range(a, b), stages, fmt=wh.output_format)
+
+
+def write_cohorts(spark: SparkSession, summary, flags: DataFrame, days: list, stages, fmt: str = "parquet") -> None:
+    """Write retention stages of each cohort day: ``stages(day)`` gives the folder of each horizon.
+
+    ``summary(day)`` gives the day's summary rows with ``start_date``. One cohort day has few
+    returning riders, so its summary rows meet them where they lie.
+    """
     root = storage.fresh_location(spark, "returns")
     partitions.write_partitioned(flags, root, [], [])
     kinds = T.StructType([f for f in flags.schema.fields if f.name != "start_date"])
 
     def write(cohort) -> None:
-        summary = partitions.read_days(spark, wh.summary, [cohort], SUMMARY, fmt=wh.output_format)
+        rows = summary(cohort)
         hits = partitions.read_days(spark, root, [cohort], kinds)
-        for n in HORIZONS:
-            if shift(cohort, n) <= b:
-                partitions.write_day(retention.stage_rows(summary, hits, n), wh.stage_root(n), cohort, fmt=wh.output_format)
+        for n, folder in stages(cohort).items():
+            partitions.write_day(retention.stage_rows(rows, hits, n), folder, cohort, fmt=fmt)
 
-    _each_day(write, date_range(a, b))
+    _each_day(write, days)
 
 
 def write_range(spark: SparkSession, wh: Warehouse, trips: DataFrame, carried: DataFrame, first, last) -> None:
