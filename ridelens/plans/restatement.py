@@ -85,16 +85,19 @@ def restate_day(spark: SparkSession, wh: jobs.Warehouse, day, added: DataFrame,
     span = date_range(oldest, b)
     others = jobs.read_added(spark, wh, [x for x in span if x != d])
     delivered = jobs.read_delivered(spark, wh, oldest, b)
-    trips = of_riders(delivered.unionByName(others).unionByName(added), riders)
+    # each of the five outputs needs these riders' trips, summaries and returns: every table
+    # of the warehouse is searched for them once
+    trips = storage.stored(spark, of_riders(delivered.unionByName(others).unionByName(added), riders), "rider-trips")
 
     def stored(root, schema, start):
         return partitions.read_range(spark, root, start, b, schema, fmt=wh.output_format)
 
-    before = of_riders(jobs.read_snapshot(spark, wh, shift(oldest, -1)), riders)
+    before = storage.stored(spark, of_riders(jobs.read_snapshot(spark, wh, shift(oldest, -1)), riders), "rider-snapshot")
     snapshots = registry.daily_snapshots(before, trips, oldest, b).withColumnRenamed("snapshot_date", "start_date")
     summary = durations.average_duration(trips.where(F.col("start_date") == F.lit(d))).withColumn("start_date", F.lit(d))
     summaries = of_riders(stored(wh.summary, SUMMARY, oldest).where(F.col("start_date") != F.lit(d)), riders).unionByName(summary)
-    flags = retention.backfill_flags(trips, before, oldest, b)
+    summaries = storage.stored(spark, summaries, "rider-summaries")
+    flags = storage.stored(spark, retention.backfill_flags(trips, before, oldest, b), "rider-returns")
     outputs = [
         ("summary", wh.summary, SUMMARY, KEYS, d, summary),
         ("registry", wh.registry, USERS, ["user_id"], d, snapshots.where(F.col("start_date") >= F.lit(d))),

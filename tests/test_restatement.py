@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from fixture import GOLDEN, trips_frame
+from pyspark.sql import functions as F
 
 from ridelens.functions.dates import as_date, date_range, shift
 from ridelens.operators import registry, retention
-from ridelens.plans import backfill, job_runs, jobs
+from ridelens.plans import backfill, job_runs, jobs, restatement
 from ridelens.schemas import HORIZONS, RETENTION, SUMMARY, TRIPS, USERS
 from ridelens.sources import partitions, tables
 
@@ -74,6 +76,27 @@ def test_a_corrected_source_takes_its_earlier_trips_back(spark):
     assert stored_rows(spark, wh) == before
 
 
+def test_delivered_trips_are_searched_once_for_all_outputs(spark, scratch, monkeypatch):
+    """Rider ids of the delivered trips pass a counter on their way; the trips are made up for the test."""
+    first, day, last = "2024-02-29", "2024-03-01", "2024-03-08"
+    trips, carried = trips_frame(spark, GOLDEN), partitions.empty(spark, USERS)
+    wh = jobs.Warehouse.under(scratch, f"{scratch}/trips", trips_partitioned=False)
+    trips.write.parquet(wh.trips)
+    backfill.write_range(spark, wh, trips, carried, first, last)
+
+    seen, delivered = spark.sparkContext.accumulator(0), jobs.read_delivered
+
+    def passed(rider):
+        seen.add(1)
+        return rider
+
+    monkeypatch.setattr(jobs, "read_delivered", lambda *a: delivered(*a).withColumn("user_id", F.udf(passed)("user_id")))
+    added = trips_frame(spark, [(day, rider, "Customer", 90, "5", None, "6", f"{day} 07:00:00") for rider in ("a", "late", None)])
+    report = restatement.restate_day(spark, wh, day, added, first, last).collect()
+    assert {r.output for r in report} == {"summary", "registry", "retention_1", "retention_3", "retention_7"}
+    assert seen.value == len(GOLDEN)
+
+
 def test_snapshots_are_picked_from_the_timeline_without_a_shuffle(spark, scratch):
     folder = data_dir("sf0.001")
     trips, carried = tables.trips(spark, folder).where(f"start_date <= '{LAST}'"), tables.carried_snapshot(spark, folder)
