open_trip_data_job: start each level of the release from what the one before left over

Symptom: The weekly trips per rider and route were read and grouped again for every level of the release, and again for each level below it.
Evidence: On 5.05 million trips, 31.2 million rows were read and 1006 MB shuffled; the plan of the release had 22 shuffles and counted distinct riders in groups where each rider already had one row.
Fix: The safe groups and the trips left over are stored after each level, with one row per rider and group, so riders are counted without another shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 534 s, shuffle 9.91 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.69 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 9116 -> 3628 s, shuffle 48.99 -> 19.15 GB, spill 16.85 -> 7.72 GB, read 23.16 -> 10.50 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1022 -> 488 s, shuffle 8.81 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.51 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -47,16 +47,19 @@ def safe_route_counts(trips: DataFrame, least_riders: int = 5) -> DataFrame:
     """
     week = F.trunc(F.to_date("start_timestamp"), "week").alias("week")
     timed = trips.where(F.col("start_timestamp").isNotNull()).distinct()
-    per_rider = timed.groupBy(week, *ROUTE, "user_id").agg(F.count("*").alias("n"))
-    rest = storage.stored(trips.sparkSession, per_rider, "route-riders")
+    rest = timed.groupBy(week, *ROUTE, "user_id").agg(F.count("*").alias("n"))
     levels = []
     for told in (ROUTE, ROUTE[:1], []):
+        # one row per rider and group: riders can be counted as they are, and each level
+        # starts from what the one before has left over instead of all trips
+        rest = storage.stored(trips.sparkSession, rest, "group-riders")
         groups = rest.dropna(subset=told) if told else rest
-        safe = groups.groupBy("week", *told).agg(F.sum("n").alias("trips"), F.countDistinct("user_id").alias("riders"))
-        safe = safe.where(F.col("riders") >= least_riders)
+        safe = groups.groupBy("week", *told).agg(F.sum("n").alias("trips"), F.count("user_id").alias("riders"))
+        safe = storage.stored(trips.sparkSession, safe.where(F.col("riders") >= least_riders), "safe-groups")
         hidden = [F.lit(None).cast("string").alias(c) for c in ROUTE if c not in told]
         levels.append(safe.select("*", *hidden).select("week", *ROUTE, "trips", "riders"))
-        rest = rest.join(safe.select("week", *told), ["week", *told], "left_anti")
+        left = rest.join(safe.select("week", *told), ["week", *told], "left_anti")
+        rest = left.groupBy("week", *told[:-1], "user_id").agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -27,6 +27,18 @@ def test_rare_routes_are_counted_more_coarsely_or_left_out(spark, scratch):
     assert {tuple(r) for r in release.collect()} == {(monday, "1", "2", 3), (monday, "1", None, 3), (monday, None, None, 4)}
 
 
+def test_a_rider_of_several_rare_routes_counts_once(spark):
+    rows = [ride("a", "1", "3"), ride("a", "1", "4"), ride("b", "1", "5"), ride(None, "1", "5"), ride("c", "2", "1"), ride("a", "2", None)]
+    counts = safe_route_counts(trips_frame(spark, rows + rows[:2]), 3)
+    assert [tuple(r) for r in counts.collect()] == [(as_date("2024-03-04"), None, None, 6, 3)]
+
+
+def test_each_level_of_a_release_is_worked_out_once(spark):
+    counts = safe_route_counts(trips_frame(spark, [ride("a", "1", "2"), ride("b", "1", "2")]), 2)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3 and "Exchange" not in plan
+
+
 def test_nothing_is_published_if_a_row_tells_too_much(spark, scratch):
     counts = safe_route_counts(trips_frame(spark, [ride("a", "1", "2"), ride("b", "1", "2")]), 2)
     target = os.path.join(scratch, "release")
