trip_report_cube: count riders of all totals without repeating their rows

Symptom: For the eight groupings every row of a rider was repeated and kept in memory once per total, so tasks spilled as soon as memory was short.
Evidence: On 5.05 million trips, 2.3 million partial rows became 11.3 million in the shuffle (296 of 349 MB), at up to 172 MB a task. On 50.5 million trips with 3 GB of heap for six tasks, 1454 MB were spilled, 1263 MB of them while rows were repeated.
Fix: A total counts a rider in the first of the rider's rows that it covers. Three sorts per rider find these rows, and only the sums per week, city and rider type go through the cube.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 347 s, shuffle 2.80 -> 0.98 GB, spill 1.87 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 1007 -> 571 MB; at 6 GB of input CPU 4917 -> 1245 s, shuffle 17.76 -> 6.09 GB, spill 12.54 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 62 -> 15 s, peak JVM execution memory of a task 1415 -> 873 MB; with hot keys, at 1 GB of input CPU 926 -> 323 s, shuffle 2.84 -> 1.01 GB, spill 1.89 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 1007 -> 604 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources import partitions, storage
@@ -16,7 +16,8 @@ def report_cube(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips, riders and mean duration per week, city and rider type, with every subtotal.
 
     A label that a row sums over is null there. Trips first collapse to one row per rider
-    and combination of labels, so the eight groupings never multiply single trips.
+    and combination of labels. A total counts a rider in the first of the rider's rows that
+    it covers, so totals are sums of the finest rows and no rider is held once per grouping.
     """
     city = stations.select(F.col("station_id").alias("start_station_id"), "city")
     kind = F.initcap(F.trim("subscriber_type"))
@@ -31,9 +32,25 @@ def report_cube(trips: DataFrame, stations: DataFrame) -> DataFrame:
     riders = labelled.groupBy(*labels, "user_id").agg(
         F.count("*").alias("n"), F.sum("duration_sec").alias("seconds"), F.count("duration_sec").alias("timed")
     )
-    return riders.cube(*labels).agg(
+    # Sorted by the labels, a row that shares fewer than k leading labels with the rider's row
+    # before it is the rider's first in the total of those k. Three orders cover all totals.
+    counts = {0: F.count("user_id")}
+    for i in range(len(labels)):
+        order = labels[i:] + labels[:i]
+        w = Window.partitionBy("user_id").orderBy(*order)
+        differs = [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in order[:2]]
+        shared = F.when(F.lag(F.lit(True)).over(w).isNull(), -1).when(differs[0], 0).when(differs[1], 1).otherwise(2)
+        riders = riders.withColumn(f"shared_{i}", shared)
+        for k in range(1 if i else 0, len(labels)):
+            # as grouping_id() numbers it: a bit for each label that is left out
+            total = int("".join("0" if c in order[:k] else "1" for c in labels), 2)
+            counts[total] = F.count(F.when(F.col(f"shared_{i}") < k, F.col("user_id")))
+    cells = riders.groupBy(*labels).agg(
+        *[F.sum(c).alias(c) for c in ("n", "seconds", "timed")], *[n.alias(f"riders_{x}") for x, n in counts.items()]
+    )
+    return cells.cube(*labels).agg(
         F.sum("n").alias("trips"),
-        F.countDistinct("user_id").alias("riders"),
+        F.coalesce(*[F.when(F.grouping_id() == x, F.sum(f"riders_{x}")) for x in counts]).alias("riders"),
         F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_duration_sec"),
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from itertools import product
 
 import pytest
 from fixture import trips_frame
@@ -60,6 +62,37 @@ def test_empty_tables_have_no_totals(spark):
     assert report_cube(none, spark.createDataFrame([], STATIONS)).count() == safe_route_counts(none).count() == 0
 
 
+def test_every_total_counts_its_riders_once(spark):
+    """Random made-up trips, riders and labels missing in some, against a count in plain Python."""
+    draw = random.Random(3)
+    days = ["2024-03-04", "2024-03-06", "2024-03-12", "2024-03-19"]
+    kinds = {"Subscriber": "Subscriber", " customer ": "Customer", "guest": "other", None: "other"}
+    cities = {"1": "Oslo", "2": "Bergen", "3": "Oslo", "9": "unknown", None: "unknown"}
+    rows = [
+        (draw.choice(days), draw.choice(["a", "b", "c", "d", None]), draw.choice([*kinds]), draw.choice([60, 90, None]), draw.choice([*cities]), None, "1", None)
+        for _ in range(60)
+    ]
+    groups = {}
+    for r, told in product(rows, product([True, False], repeat=3)):
+        week = {"2024-03-06": "2024-03-04", "2024-03-12": "2024-03-11", "2024-03-19": "2024-03-18"}.get(r[0], r[0])
+        labels = (as_date(week), cities[r[4]], kinds[r[2]])
+        groups.setdefault(tuple(x if t else None for x, t in zip(labels, told)), []).append(r)
+    want = {}
+    for labels, own in groups.items():
+        times = [r[3] for r in own if r[3] is not None]
+        want[labels] = (len(own), len({r[1] for r in own} - {None}), pytest.approx(sum(times) / len(times)) if times else None)
+    known = spark.createDataFrame([(s, s, c, 9, 0.0, 0.0) for s, c in cities.items() if c != "unknown"], STATIONS)
+    found = report_cube(trips_frame(spark, rows), known).collect()
+    assert len(found) == len(want) and {tuple(r)[:3]: tuple(r)[3:] for r in found} == want
+
+
+def test_no_row_of_a_rider_is_repeated_for_the_totals(spark):
+    cube = report_cube(trips_frame(spark, [ride("a", "1", "2")]), spark.createDataFrame([], STATIONS))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("user_id" in line for line in repeated)
+
+
 def test_return_curve_of_a_cohort_watched_in_part(spark):
     """Of four riders one returns after a day and one after two; the last started the day before the end."""
     days = {"a": [4, 5, 6], "b": [4, 6], "c": [4], "late": [6], "known": [4, 5]}
